@@ -54,7 +54,8 @@ def account_mapping(accounts: DataFrame, ledger: DataFrame, lo: date, hi: date)
         "ledger_account", F.substring(F.col("account_number"), 1, LEDGER_WIDTH)
     )
     chart = bounded_broadcast(chapters_in_period(ledger, lo, hi))
-    return acc.join(chart, acc["ledger_account"] == chart["ledger_text"], "left").drop("ledger_text")
+    joined = acc.join(chart, acc["ledger_account"] == chart["ledger_text"], "left")
+    return joined.withColumn("mapped", F.col("ledger_text").isNotNull()).drop("ledger_text")
 
 
 def _split(rub: Column, value: Column, name: str, zero_missing: bool) -> list[Column]:

@@ -24,12 +24,12 @@ def postings_between(postings: DataFrame, lo: date, hi: date) -> DataFrame:
     return postings.where(F.col("oper_date").between(F.lit(lo), F.lit(hi)))
 
 
-def kept_postings(postings: DataFrame, accounts: DataFrame, lo: date, hi: date) -> DataFrame:
-    """Postings of [lo, hi] where at least one of the two accounts is valid that day.
+def postings_with_validity(postings: DataFrame, accounts: DataFrame, lo: date, hi: date) -> DataFrame:
+    """Postings of [lo, hi] with, per leg, whether its account has a version valid
+    that day (``credit_valid``, ``debet_valid``) and that version's ``currency_rk``.
 
-    Adds, per leg, whether its account has a valid version (``credit_valid``,
-    ``debet_valid``) and that version's ``currency_rk``.  The version lookup
-    runs on the distinct (day, account) pairs the postings touch.
+    The version lookup runs on the distinct (day, account) pairs the postings
+    touch, so a busy account is looked up once per day.
     """
     p = postings_between(postings, lo, hi)
     touched = (
@@ -47,11 +47,16 @@ def kept_postings(postings: DataFrame, accounts: DataFrame, lo: date, hi: date)
         .join(d, (p["oper_date"] == d["_dd"]) & (p["debet_account_rk"] == d["_da"]), "left")
         .withColumn("credit_valid", F.col("_ca").isNotNull())
         .withColumn("debet_valid", F.col("_da").isNotNull())
-        .where(F.col("credit_valid") | F.col("debet_valid"))
     )
     return out.drop("_cd", "_ca", "_dd", "_da")
 
 
+def kept_postings(postings: DataFrame, accounts: DataFrame, lo: date, hi: date) -> DataFrame:
+    """Postings of [lo, hi] where at least one of the two accounts is valid that day."""
+    p = postings_with_validity(postings, accounts, lo, hi)
+    return p.where(F.col("credit_valid") | F.col("debet_valid"))
+
+
 def posting_legs(kept: DataFrame) -> DataFrame:
     """Split kept postings into legs: (on_date, account_rk, currency_rk, credit_amount, debet_amount)."""
     zero = F.lit(0).cast(MONEY)

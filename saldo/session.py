@@ -24,6 +24,7 @@ def build_session(master: str | None = None, app: str = "saldo", shuffle_partiti
         b = b.master(master)
     conf = dict(LEDGER_CONF)
     conf["spark.ui.enabled"] = "false"
+    conf["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

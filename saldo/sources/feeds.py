@@ -119,8 +119,9 @@ def failed_checks(raw: DataFrame, spec: FeedSpec) -> DataFrame:
         F.when(ch.failed, F.struct(F.lit(ch.column).alias("column_name"), F.lit(ch.problem).alias("problem")))
         for ch in checks
     ])
+    line_no = F.col("line_no") if "line_no" in raw.columns else F.lit(None)
     return (
-        raw.select(F.col("line_no").cast("bigint").alias("line_no"), F.explode(F.array_compact(hits)).alias("h"))
+        raw.select(line_no.cast("bigint").alias("line_no"), F.explode(F.array_compact(hits)).alias("h"))
         .select(F.lit(spec.name).alias("feed"), "line_no", "h.column_name", "h.problem")
     )
 
