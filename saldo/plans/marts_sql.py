@@ -66,7 +66,7 @@ def balance_ctes(lo: str, hi: str, seed: str = "seed", turnover: str = "turnover
     SELECT CAST(d AS DATE) AS on_date FROM range(DATE '{lo}', DATE '{hi}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
 ),
 {name}_acct AS (
-    SELECT d.on_date, a.account_rk, arg_max(a.char_type, a.data_actual_date) AS char_type
+    SELECT d.on_date, a.account_rk, arg_max_null(a.char_type, a.data_actual_date) AS char_type
     FROM {name}_days d JOIN clean_account_feed a
       ON a.data_actual_date <= d.on_date AND a.data_actual_end_date >= d.on_date
     GROUP BY d.on_date, a.account_rk
