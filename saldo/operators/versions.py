@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -65,3 +65,18 @@ def version_days_open(df: DataFrame, start: str, end: str, lo: date, hi: date, k
     """Explode versions with an open (NULL) end over the days of [lo, hi] they cover."""
     span = day_spine(F.col(start), F.coalesce(F.col(end), F.lit(hi)), lo, hi)
     return df.where(F.col(start) <= F.lit(hi)).select(F.explode(span).alias("on_date"), *df.columns)
+
+
+def account_intervals(accounts: DataFrame, lo: date, hi: date) -> DataFrame:
+    """Disjoint validity intervals of each account within [lo, hi], each with the
+    chosen version's columns: (account_rk, valid_from, valid_to, currency_rk, char_type).
+
+    On every day an account has at most one interval, so a posting joins at
+    most one row per leg.  The table has about one row per version.
+    """
+    d = account_days(accounts, lo, hi).select("on_date", "account_rk", "data_actual_date", "currency_rk", "char_type")
+    w = Window.partitionBy("account_rk", "data_actual_date").orderBy("on_date")
+    isl = d.withColumn("_isl", F.date_sub(F.col("on_date"), F.row_number().over(w).cast("int")))
+    return isl.groupBy("account_rk", "data_actual_date", "currency_rk", "char_type", "_isl").agg(
+        F.min("on_date").alias("valid_from"), F.max("on_date").alias("valid_to")
+    ).select("account_rk", "valid_from", "valid_to", "currency_rk", "char_type")

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from saldo.constants import MONEY
 from saldo.functions.money import money, money_product
-from saldo.operators.broadcast import bounded_broadcast
+from saldo.operators.broadcast import BROADCAST_ROW_LIMIT, bounded_broadcast, fits_broadcast
 from saldo.operators.rates import daily_rates, with_rate
-from saldo.operators.versions import account_versions_on
+from saldo.operators.versions import account_intervals, account_versions_on
 
 
 def postings_between(postings: DataFrame, lo: date, hi: date) -> DataFrame:
@@ -82,18 +82,94 @@ def posting_legs(kept: DataFrame) -> DataFrame:
 TURNOVER_COLUMNS = ["on_date", "account_rk", "credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub"]
 
 
-def turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame, lo: date, hi: date) -> DataFrame:
+def _all_legs(postings: DataFrame) -> DataFrame:
+    """Both legs of every posting, each with the account on the other side."""
+    zero = F.lit(0).cast(MONEY)
+    legs = F.array(
+        F.struct(F.col("credit_account_rk").alias("account_rk"), F.col("debet_account_rk").alias("other_rk"),
+                 F.coalesce(F.col("credit_amount"), zero).alias("credit_amount"), zero.alias("debet_amount")),
+        F.struct(F.col("debet_account_rk").alias("account_rk"), F.col("credit_account_rk").alias("other_rk"),
+                 zero.alias("credit_amount"), F.coalesce(F.col("debet_amount"), zero).alias("debet_amount")),
+    )
+    return postings.select(F.col("oper_date").alias("on_date"), F.explode(legs).alias("l")).select(
+        "on_date", "l.account_rk", "l.other_rk", "l.credit_amount", "l.debet_amount")
+
+
+def turnover_sums(postings: DataFrame, accounts: DataFrame, lo: date, hi: date) -> DataFrame:
+    """Exact currency sums per (on_date, account_rk) of the kept postings' legs, with the
+    currency of the account's valid version (NULL when it has none).
+
+    A leg on an account with a valid version always counts, since its posting
+    is kept; so all legs are summed per account-day first (combined map-side,
+    which reduces a busy account to one row per day and task) and versions are
+    looked up on those sums.  Only legs on account-days without a valid
+    version need the posting-level test of the other leg's account; that set
+    is small, and is found by a semi-join against the unmatched keys.  The
+    sums are checkpointed to the shared checkpoint folder because two
+    branches read them.
+    """
+    p = postings_between(postings, lo, hi)
+    legs = _all_legs(p)
+    sums = legs.groupBy("on_date", "account_rk").agg(
+        money(F.sum("credit_amount")).alias("credit_amount"), money(F.sum("debet_amount")).alias("debet_amount"))
+    sums = sums.checkpoint(eager=True)
+    a = accounts.select(F.col("account_rk").alias("_a"), "data_actual_date", "data_actual_end_date", "currency_rk")
+    matched = sums.join(
+        a, (sums["account_rk"] == a["_a"]) & (a["data_actual_date"] <= sums["on_date"])
+        & (a["data_actual_end_date"] >= sums["on_date"]), "left")
+    resolved = matched.groupBy("on_date", "account_rk").agg(
+        F.first("credit_amount").alias("credit_amount"), F.first("debet_amount").alias("debet_amount"),
+        F.max_by("currency_rk", "data_actual_date").alias("currency_rk"),
+        F.max("_a").isNotNull().alias("_valid"),
+    )
+    valid = resolved.where("_valid").drop("_valid")
+    orphan_keys = resolved.where(~F.col("_valid")).select("on_date", "account_rk")
+    orphan_legs = legs.join(orphan_keys, ["on_date", "account_rk"], "left_semi")
+    kept_orphans = orphan_legs.join(
+        a, (orphan_legs["other_rk"] == a["_a"]) & (a["data_actual_date"] <= orphan_legs["on_date"])
+        & (a["data_actual_end_date"] >= orphan_legs["on_date"]), "left_semi")
+    orphan_sums = kept_orphans.groupBy("on_date", "account_rk").agg(
+        money(F.sum("credit_amount")).alias("credit_amount"), money(F.sum("debet_amount")).alias("debet_amount"),
+    ).withColumn("currency_rk", F.lit(None).cast("bigint"))
+    return valid.select("on_date", "account_rk", "credit_amount", "debet_amount", "currency_rk").unionByName(orphan_sums)
+
+
+def turnover_sums_broadcast(postings: DataFrame, intervals: DataFrame, lo: date, hi: date) -> DataFrame:
+    """As :func:`turnover_sums`, resolving both legs against broadcast validity intervals.
+
+    Both lookups run map-side, so the only shuffle of posting-sized data is
+    the final, map-side-combined sum per account-day.
+    """
+    p = postings_between(postings, lo, hi)
+    iv = F.broadcast(intervals)
+    c = iv.select(F.col("account_rk").alias("_ca"), F.col("valid_from").alias("_cf"), F.col("valid_to").alias("_ct"),
+                  F.col("currency_rk").alias("credit_currency_rk"))
+    d = iv.select(F.col("account_rk").alias("_da"), F.col("valid_from").alias("_df"), F.col("valid_to").alias("_dt"),
+                  F.col("currency_rk").alias("debet_currency_rk"))
+    x = (
+        p.join(c, (p["credit_account_rk"] == c["_ca"]) & p["oper_date"].between(c["_cf"], c["_ct"]), "left")
+        .join(d, (p["debet_account_rk"] == d["_da"]) & p["oper_date"].between(d["_df"], d["_dt"]), "left")
+        .where(F.col("_ca").isNotNull() | F.col("_da").isNotNull())
+    )
+    return posting_legs(x).groupBy("on_date", "account_rk", "currency_rk").agg(
+        money(F.sum("credit_amount")).alias("credit_amount"), money(F.sum("debet_amount")).alias("debet_amount"))
+
+
+def turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame, lo: date, hi: date,
+             broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Turnover mart rows for every day of [lo, hi]; days without kept postings have none.
 
     Sums are exact; the rouble columns multiply each sum by the day's rate of
     the account's currency (1 when the account or its rate is unknown) and
-    round once to 8 decimals.
+    round once to 8 decimals.  When the account validity intervals of the
+    range fit under ``broadcast_rows`` they are broadcast; otherwise legs are
+    summed first and matched to versions by shuffle joins.
     """
-    legs = posting_legs(kept_postings(postings, accounts, lo, hi))
-    sums = legs.groupBy("on_date", "account_rk", "currency_rk").agg(
-        money(F.sum("credit_amount")).alias("credit_amount"),
-        money(F.sum("debet_amount")).alias("debet_amount"),
-    )
+    intervals = account_intervals(accounts, lo, hi)
+    if fits_broadcast(intervals, broadcast_rows):
+        sums = turnover_sums_broadcast(postings, intervals, lo, hi)
+    else:
+        sums = turnover_sums(postings, accounts, lo, hi)
     priced = with_rate(sums, bounded_broadcast(daily_rates(rates, lo, hi)))
     return priced.select(
         "on_date", "account_rk",

@@ -12,7 +12,7 @@ import uuid
 from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -78,9 +78,12 @@ class Warehouse:
         filt = reduce(lambda a, b: a | b, [
             reduce(lambda x, y: x & y, [F.col(p) == F.lit(v) for p, v in zip(parts, key)]) for key in wanted
         ]) if wanted else F.lit(False)
-        (df.select(*cols).where(filt).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(self.path(table)))
-        present = {tuple(r) for r in self.read(table).where(filt).select(*parts).distinct().collect()}
+        # The slices that got rows are gathered as a metric of the write itself.
+        obs = Observation(f"slices-{uuid.uuid4().hex[:8]}")
+        out = df.select(*cols).where(filt).observe(obs, F.collect_set(F.struct(*parts)).alias("present"))
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(
+            self.path(table))
+        present = {tuple(r) for r in (obs.get.get("present") or [])}
         value_cols = [c for c in cols if c not in parts]
         empty = self.spark.createDataFrame([], schema_of(table)).select(*value_cols)
         for key in sorted(wanted - present):
