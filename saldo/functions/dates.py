@@ -13,37 +13,19 @@ def _dmy_pattern(sep: str) -> str:
     return rf"^\d{{1,2}}{s}\d{{1,2}}{s}\d{{4}}$"
 
 
-def _dmy_parts(c: Column, sep: str):
-    """(year, month, day) as integers from day-month-year text, NULL where not numeric."""
-    day = F.substring_index(c, sep, 1)
-    month = F.substring_index(F.substring_index(c, sep, 2), sep, -1)
-    year = F.substring_index(c, sep, -1)
-    return (year.try_cast("int"), month.try_cast("int"), day.try_cast("int"))
-
-
-def _month_length(y: Column, m: Column) -> Column:
-    leap = ((y % 4) == 0) & (((y % 100) != 0) | ((y % 400) == 0))
-    return (F.when(m == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
-            .when(m.isin(4, 6, 9, 11), F.lit(30)).otherwise(F.lit(31)))
-
-
 def dmy_is_valid(c: Column, sep: str) -> Column:
     """True when ``c`` is day-month-year text (1-2 digit day and month, 4-digit
-    year, ``sep`` between, nothing else) naming a real calendar date.
-
-    The shape is checked by a regular expression and the day against the
-    length of its month, so no date parser runs per row.
-    """
-    y, m, d = _dmy_parts(c, sep)
-    shaped = F.regexp_like(c, F.lit(_dmy_pattern(sep)))
-    in_range = (y >= 1) & m.between(1, 12) & (d >= 1) & (d <= _month_length(y, m))
-    return F.coalesce(shaped & in_range, F.lit(False))
+    year, ``sep`` between, nothing else) naming a real calendar date."""
+    return F.coalesce(
+        F.regexp_like(c, F.lit(_dmy_pattern(sep)))
+        & F.try_to_date(c, f"d{sep}M{sep}yyyy").isNotNull(),
+        F.lit(False),
+    )
 
 
 def parse_dmy(c: Column, sep: str) -> Column:
     """Parse strict day-month-year text to a date; anything else gives NULL."""
-    y, m, d = _dmy_parts(c, sep)
-    return F.when(dmy_is_valid(c, sep), F.make_date(y, m, d))
+    return F.when(dmy_is_valid(c, sep), F.try_to_date(c, f"d{sep}M{sep}yyyy"))
 
 
 def iso_is_valid(c: Column) -> Column:

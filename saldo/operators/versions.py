@@ -47,18 +47,46 @@ def day_spine(start: Column, end: Column, lo: date, hi: date) -> Column:
     return F.when(s <= e, F.sequence(s, e)).otherwise(F.array().cast("array<date>"))
 
 
+def account_intervals(accounts: DataFrame, lo: date, hi: date) -> DataFrame:
+    """Disjoint validity intervals of each account within [lo, hi], each carrying the
+    columns of the version chosen on those days (the valid one with the latest start),
+    plus ``valid_from`` and ``valid_to``.
+
+    Versions of one account rarely overlap: for those accounts each clipped
+    version is its own interval.  Only accounts with overlapping versions are
+    expanded to days to pick the latest version per day.  One window over the
+    versions finds them, so no aggregation runs over account-days.
+    """
+    v = accounts.where(
+        (F.col("data_actual_date") <= F.lit(hi)) & (F.col("data_actual_end_date") >= F.lit(lo))
+        & (F.col("data_actual_date") <= F.col("data_actual_end_date"))
+    )
+    before = Window.partitionBy("account_rk").orderBy("data_actual_date").rowsBetween(Window.unboundedPreceding, -1)
+    flagged = v.withColumn("_ov", F.coalesce(F.max("data_actual_end_date").over(before) >= F.col("data_actual_date"),
+                                             F.lit(False)))
+    overlapping = flagged.where("_ov").select("account_rk").distinct()
+    plain = v.join(overlapping, "account_rk", "left_anti").select(
+        *v.columns,
+        F.greatest(F.col("data_actual_date"), F.lit(lo)).alias("valid_from"),
+        F.least(F.col("data_actual_end_date"), F.lit(hi)).alias("valid_to"),
+    )
+    mixed = v.join(overlapping, "account_rk", "left_semi")
+    days = mixed.select(
+        F.explode(day_spine(F.col("data_actual_date"), F.col("data_actual_end_date"), lo, hi)).alias("on_date"),
+        *mixed.columns,
+    )
+    picked = latest_per_key(days, ["on_date", "account_rk"], "data_actual_date")
+    single = picked.select(*v.columns, F.col("on_date").alias("valid_from"), F.col("on_date").alias("valid_to"))
+    return plain.unionByName(single)
+
+
 def account_days(accounts: DataFrame, lo: date, hi: date) -> DataFrame:
     """One row per (on_date, account_rk) in [lo, hi] with a valid version: the chosen one.
 
     This is the spine of the daily balance mart: one row per active account-day.
     """
-    exploded = accounts.where(
-        (F.col("data_actual_date") <= F.lit(hi)) & (F.col("data_actual_end_date") >= F.lit(lo))
-    ).select(
-        F.explode(day_spine(F.col("data_actual_date"), F.col("data_actual_end_date"), lo, hi)).alias("on_date"),
-        *accounts.columns,
-    )
-    return latest_per_key(exploded, ["on_date", "account_rk"], "data_actual_date")
+    iv = account_intervals(accounts, lo, hi)
+    return iv.select(F.explode(F.sequence("valid_from", "valid_to")).alias("on_date"), *accounts.columns)
 
 
 def version_days_open(df: DataFrame, start: str, end: str, lo: date, hi: date, keys: list[str]) -> DataFrame:
@@ -66,17 +94,3 @@ def version_days_open(df: DataFrame, start: str, end: str, lo: date, hi: date, k
     span = day_spine(F.col(start), F.coalesce(F.col(end), F.lit(hi)), lo, hi)
     return df.where(F.col(start) <= F.lit(hi)).select(F.explode(span).alias("on_date"), *df.columns)
 
-
-def account_intervals(accounts: DataFrame, lo: date, hi: date) -> DataFrame:
-    """Disjoint validity intervals of each account within [lo, hi], each with the
-    chosen version's columns: (account_rk, valid_from, valid_to, currency_rk, char_type).
-
-    On every day an account has at most one interval, so a posting joins at
-    most one row per leg.  The table has about one row per version.
-    """
-    d = account_days(accounts, lo, hi).select("on_date", "account_rk", "data_actual_date", "currency_rk", "char_type")
-    w = Window.partitionBy("account_rk", "data_actual_date").orderBy("on_date")
-    isl = d.withColumn("_isl", F.date_sub(F.col("on_date"), F.row_number().over(w).cast("int")))
-    return isl.groupBy("account_rk", "data_actual_date", "currency_rk", "char_type", "_isl").agg(
-        F.min("on_date").alias("valid_from"), F.max("on_date").alias("valid_to")
-    ).select("account_rk", "valid_from", "valid_to", "currency_rk", "char_type")

@@ -291,3 +291,9 @@ QUARTER_BALANCES_SQL = with_clean(
 RESTATED_BALANCES_SQL = with_clean(
     turnover_ctes(*JAN) + "," + seed_ctes() + "," + balance_ctes(*JAN)
     + "\nSELECT * FROM balances WHERE on_date >= DATE '2018-01-15'")
+
+EXPORT_F101_CSV_SQL = with_clean(
+    turnover_ctes(*JAN) + "," + seed_ctes() + "," + balance_ctes(*JAN)
+    + ",allb AS (SELECT * FROM seed UNION ALL SELECT * FROM balances),"
+    + f101_ctes(*JAN, "allb", "turnover")
+    + "\nSELECT 'export_to_csv' AS task_id, 'SUCCESS' AS status, count(*) AS records_processed FROM f101")

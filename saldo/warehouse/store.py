@@ -30,6 +30,18 @@ class Warehouse:
         """A warehouse in the cluster-shared folder named by ``spark.checkpoint.dir``."""
         return cls(spark, f"{shared_dir(spark)}/{name or 'saldo-warehouse-' + uuid.uuid4().hex[:12]}")
 
+    def create(self) -> "Warehouse":
+        """Create every table that does not exist yet, empty and typed (schemas ds, dm, logs)."""
+        for table, (cols, parts) in TABLES.items():
+            try:
+                self.spark.read.parquet(self.path(table))
+            except AnalysisException:
+                w = self.spark.createDataFrame([], schema_of(table)).write.mode("ignore")
+                if parts:
+                    w = w.partitionBy(*parts)
+                w.parquet(self.path(table))
+        return self
+
     def path(self, table: str) -> str:
         schema, name = table.lower().split(".")
         return f"{self.root}/{schema}/{name}"

@@ -114,3 +114,13 @@ def test_turnover_plan_has_no_cartesian_or_python(spark):
         plan = turnover(p, acc, _rates(spark), D1, D3, broadcast_rows=rows)._jdf.queryExecution().executedPlan().toString()
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
             assert bad not in plan
+
+
+def test_create_warehouse_makes_typed_empty_tables(spark, tmp_path):
+    from saldo.warehouse.tables import TABLES, schema_of
+
+    wh = Warehouse(spark, str(tmp_path / "wh")).create()
+    for table in TABLES:
+        df = wh.read(table)
+        assert df.count() == 0
+        assert [f.name for f in df.schema] == [f.name for f in schema_of(table)]

@@ -4,9 +4,11 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from saldo.warehouse.report_files import import_report_rows
+from saldo import entrypoints as E
+from saldo.plans.reports_sql import EXPORT_F101_CSV_SQL
+from saldo.warehouse.report_files import IMPORT_F101_CSV_SQL, import_report_rows
 from saldo.warehouse.store import Warehouse
-from tests.conftest import data_dir
+from tests.conftest import assert_same_rows, data_dir, duck
 
 
 def test_import_rejects_broken_file_only(spark, tmp_path):
@@ -40,3 +42,15 @@ def test_values_parse_blanks_exponents_and_empties(spark, tmp_path):
     assert r["balance_in_rub"] == Decimal("1.5") and r["balance_in_val"] == 0 and r["balance_in_total"] == 150
     assert r["turn_deb_rub"] is None
     assert r["turn_deb_val"] == Decimal("0.00000001") and r["turn_deb_total"] == Decimal("-0.00000001")
+
+
+def test_import_against_sql(spark, tmp_path):
+    d = data_dir("odd")
+    got = E.import_f101_csv(spark, d, warehouse=Warehouse(spark, str(tmp_path / "wh")))
+    assert_same_rows(got, duck(d), IMPORT_F101_CSV_SQL)
+
+
+def test_export_audit_against_sql(spark, tmp_path):
+    d = data_dir("sf0.001")
+    got = E.export_f101_csv(spark, d, warehouse=Warehouse(spark, str(tmp_path / "wh")))
+    assert_same_rows(got, duck(d), EXPORT_F101_CSV_SQL)
