@@ -12,14 +12,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from saldo.constants import FEBRUARY, JANUARY, QUARTER, QUARTER_REPORT_DAYS, REPORT_DAY, SEED_DAY
+from saldo.constants import JANUARY, QUARTER, QUARTER_REPORT_DAYS, REPORT_DAY, SEED_DAY
 from saldo.functions.dates import report_period
 from saldo.plans import analytics as A
 from saldo.plans.as_written import turnover_as_written as turnover_as_written_plan
-from saldo.plans.balances import BALANCE_COLUMNS, balances_between, opening_balance
+from saldo.plans.balances import balances_between, opening_balance
 from saldo.plans.diffs import measure_diff
 from saldo.plans.f101 import MEASURES, REPORT_COLUMNS, REPORT_KEYS, f101_as_written as f101_as_written_plan
 from saldo.plans.f101 import f101_period, side_totals

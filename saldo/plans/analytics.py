@@ -269,13 +269,11 @@ def orphans(postings: DataFrame, accounts: DataFrame, lo: date, hi: date) -> Dat
 
 def rates_by_day(rates: DataFrame, lo: date, hi: date) -> DataFrame:
     """For each currency with a rate version and each day: the applying rate (1 by default)."""
-    spark = rates.sparkSession
     currencies = rates.select("currency_rk").distinct()
     grid = currencies.select("currency_rk", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("on_date"))
     chosen = daily_rates(rates, lo, hi)
     x = grid.join(chosen, ["on_date", "currency_rk"], "left")
     default = F.col("source_date").isNull() | F.col("reduced_cource").isNull()
-    _ = spark
     return x.select(
         "currency_rk", "on_date",
         F.coalesce(F.col("reduced_cource"), F.lit(1)).cast("decimal(14,8)").alias("reduced_cource"),

@@ -24,36 +24,53 @@ def postings_between(postings: DataFrame, lo: date, hi: date) -> DataFrame:
     return postings.where(F.col("oper_date").between(F.lit(lo), F.lit(hi)))
 
 
-def postings_with_validity(postings: DataFrame, accounts: DataFrame, lo: date, hi: date) -> DataFrame:
+def postings_with_validity(postings: DataFrame, accounts: DataFrame, lo: date, hi: date,
+                           broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Postings of [lo, hi] with, per leg, whether its account has a version valid
     that day (``credit_valid``, ``debet_valid``) and that version's ``currency_rk``.
 
-    The version lookup runs on the distinct (day, account) pairs the postings
-    touch, so a busy account is looked up once per day.
+    Account validity intervals are broadcast when under ``broadcast_rows``.
+    Otherwise versions are looked up for the distinct (day, account) pairs the
+    postings touch (a busy account is looked up once per day) and joined back
+    on (day, account), which spreads a busy account over its days.
     """
     p = postings_between(postings, lo, hi)
-    touched = (
-        p.select(F.col("oper_date").alias("on_date"), F.col("credit_account_rk").alias("account_rk"))
-        .union(p.select(F.col("oper_date").alias("on_date"), F.col("debet_account_rk").alias("account_rk")))
-        .distinct()
-    )
-    found = account_versions_on(touched, accounts).select("on_date", "account_rk", "currency_rk")
-    c = found.select(F.col("on_date").alias("_cd"), F.col("account_rk").alias("_ca"),
-                     F.col("currency_rk").alias("credit_currency_rk"))
-    d = found.select(F.col("on_date").alias("_dd"), F.col("account_rk").alias("_da"),
-                     F.col("currency_rk").alias("debet_currency_rk"))
-    out = (
-        p.join(c, (p["oper_date"] == c["_cd"]) & (p["credit_account_rk"] == c["_ca"]), "left")
-        .join(d, (p["oper_date"] == d["_dd"]) & (p["debet_account_rk"] == d["_da"]), "left")
-        .withColumn("credit_valid", F.col("_ca").isNotNull())
-        .withColumn("debet_valid", F.col("_da").isNotNull())
-    )
-    return out.drop("_cd", "_ca", "_dd", "_da")
-
-
-def kept_postings(postings: DataFrame, accounts: DataFrame, lo: date, hi: date) -> DataFrame:
+    intervals = account_intervals(accounts, lo, hi)
+    if fits_broadcast(intervals, broadcast_rows):
+        iv = F.broadcast(intervals)
+        c = iv.select(F.col("account_rk").alias("_ca"), F.col("valid_from").alias("_cf"),
+                      F.col("valid_to").alias("_ct"), F.col("currency_rk").alias("credit_currency_rk"))
+        d = iv.select(F.col("account_rk").alias("_da"), F.col("valid_from").alias("_df"),
+                      F.col("valid_to").alias("_dt"), F.col("currency_rk").alias("debet_currency_rk"))
+        out = (
+            p.join(c, (p["credit_account_rk"] == c["_ca"]) & p["oper_date"].between(c["_cf"], c["_ct"]), "left")
+            .join(d, (p["debet_account_rk"] == d["_da"]) & p["oper_date"].between(d["_df"], d["_dt"]), "left")
+        )
+        extra = ["_cf", "_ct", "_df", "_dt"]
+    else:
+        touched = (
+            p.select(F.col("oper_date").alias("on_date"), F.col("credit_account_rk").alias("account_rk"))
+            .union(p.select(F.col("oper_date").alias("on_date"), F.col("debet_account_rk").alias("account_rk")))
+            .distinct()
+        )
+        found = account_versions_on(touched, accounts).select("on_date", "account_rk", "currency_rk")
+        c = found.select(F.col("on_date").alias("_cd"), F.col("account_rk").alias("_ca"),
+                         F.col("currency_rk").alias("credit_currency_rk"))
+        d = found.select(F.col("on_date").alias("_dd"), F.col("account_rk").alias("_da"),
+                         F.col("currency_rk").alias("debet_currency_rk"))
+        out = (
+            p.join(c, (p["oper_date"] == c["_cd"]) & (p["credit_account_rk"] == c["_ca"]), "left")
+            .join(d, (p["oper_date"] == d["_dd"]) & (p["debet_account_rk"] == d["_da"]), "left")
+        )
+        extra = ["_cd", "_dd"]
+    out = out.withColumn("credit_valid", F.col("_ca").isNotNull()).withColumn("debet_valid", F.col("_da").isNotNull())
+    return out.drop("_ca", "_da", *extra)
+
+
+def kept_postings(postings: DataFrame, accounts: DataFrame, lo: date, hi: date,
+                  broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Postings of [lo, hi] where at least one of the two accounts is valid that day."""
-    p = postings_with_validity(postings, accounts, lo, hi)
+    p = postings_with_validity(postings, accounts, lo, hi, broadcast_rows)
     return p.where(F.col("credit_valid") | F.col("debet_valid"))
 
 
@@ -134,24 +151,15 @@ def turnover_sums(postings: DataFrame, accounts: DataFrame, lo: date, hi: date)
     return valid.select("on_date", "account_rk", "credit_amount", "debet_amount", "currency_rk").unionByName(orphan_sums)
 
 
-def turnover_sums_broadcast(postings: DataFrame, intervals: DataFrame, lo: date, hi: date) -> DataFrame:
+def turnover_sums_broadcast(postings: DataFrame, accounts: DataFrame, lo: date, hi: date,
+                            broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """As :func:`turnover_sums`, resolving both legs against broadcast validity intervals.
 
     Both lookups run map-side, so the only shuffle of posting-sized data is
     the final, map-side-combined sum per account-day.
     """
-    p = postings_between(postings, lo, hi)
-    iv = F.broadcast(intervals)
-    c = iv.select(F.col("account_rk").alias("_ca"), F.col("valid_from").alias("_cf"), F.col("valid_to").alias("_ct"),
-                  F.col("currency_rk").alias("credit_currency_rk"))
-    d = iv.select(F.col("account_rk").alias("_da"), F.col("valid_from").alias("_df"), F.col("valid_to").alias("_dt"),
-                  F.col("currency_rk").alias("debet_currency_rk"))
-    x = (
-        p.join(c, (p["credit_account_rk"] == c["_ca"]) & p["oper_date"].between(c["_cf"], c["_ct"]), "left")
-        .join(d, (p["debet_account_rk"] == d["_da"]) & p["oper_date"].between(d["_df"], d["_dt"]), "left")
-        .where(F.col("_ca").isNotNull() | F.col("_da").isNotNull())
-    )
-    return posting_legs(x).groupBy("on_date", "account_rk", "currency_rk").agg(
+    kept = kept_postings(postings, accounts, lo, hi, broadcast_rows)
+    return posting_legs(kept).groupBy("on_date", "account_rk", "currency_rk").agg(
         money(F.sum("credit_amount")).alias("credit_amount"), money(F.sum("debet_amount")).alias("debet_amount"))
 
 
@@ -165,9 +173,8 @@ def turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame, lo: dat
     range fit under ``broadcast_rows`` they are broadcast; otherwise legs are
     summed first and matched to versions by shuffle joins.
     """
-    intervals = account_intervals(accounts, lo, hi)
-    if fits_broadcast(intervals, broadcast_rows):
-        sums = turnover_sums_broadcast(postings, intervals, lo, hi)
+    if fits_broadcast(account_intervals(accounts, lo, hi), broadcast_rows):
+        sums = turnover_sums_broadcast(postings, accounts, lo, hi, broadcast_rows)
     else:
         sums = turnover_sums(postings, accounts, lo, hi)
     priced = with_rate(sums, bounded_broadcast(daily_rates(rates, lo, hi)))

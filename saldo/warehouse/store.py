@@ -60,7 +60,8 @@ class Warehouse:
 
     def append(self, df: DataFrame, table: str) -> None:
         cols, parts = TABLES[table]
-        w = df.select(*cols).write.mode("append")
+        out = df.select(*cols)
+        w = (out.hint("rebalance", *parts) if parts else out).write.mode("append")
         if parts:
             w = w.partitionBy(*parts)
         w.parquet(self.path(table))
@@ -74,6 +75,8 @@ class Warehouse:
             tmp = self.scratch("stage")
             out.write.mode("overwrite").parquet(tmp)
             out = self.spark.read.parquet(tmp).select(*cols)
+        if parts:
+            out = out.hint("rebalance", *parts)
         w = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if parts:
             w = w.partitionBy(*parts)
@@ -92,7 +95,10 @@ class Warehouse:
         ]) if wanted else F.lit(False)
         # The slices that got rows are gathered as a metric of the write itself.
         obs = Observation(f"slices-{uuid.uuid4().hex[:8]}")
-        out = df.select(*cols).where(filt).observe(obs, F.collect_set(F.struct(*parts)).alias("present"))
+        # Rebalancing on the slice columns lets adaptive execution size the
+        # written files: small slices share a task, a large one is split.
+        out = (df.select(*cols).where(filt).observe(obs, F.collect_set(F.struct(*parts)).alias("present"))
+               .hint("rebalance", *parts))
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(
             self.path(table))
         present = {tuple(r) for r in (obs.get.get("present") or [])}
