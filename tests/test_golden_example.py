@@ -1,4 +1,4 @@
-"""A four-account ledger worked out by hand, through both readings.
+"""A four-account ledger, made up for the test and worked out by hand, through both readings.
 
 Accounts 1 and 2 are rouble accounts, 3 and 4 are in currency 2, whose rate
 is 50 until 2018-01-09 and 60 from 2018-01-10; currency 1 has no rate.

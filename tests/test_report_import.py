@@ -25,6 +25,7 @@ def test_import_rejects_broken_file_only(spark, tmp_path):
 
 
 def test_values_parse_blanks_exponents_and_empties(spark, tmp_path):
+    # Both report lines are made up for the test; the second carries a decimal comma.
     wh = Warehouse(spark, str(tmp_path / "wh"))
     cols = ["file_name", "line_no", "from_date", "to_date", "chapter", "ledger_account", "characteristic",
             "balance_in_rub", "balance_in_val", "balance_in_total", "turn_deb_rub", "turn_deb_val", "turn_deb_total",
