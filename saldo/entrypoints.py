@@ -164,11 +164,7 @@ def fill_f101_range(spark, feed_dir, report_days=QUARTER_REPORT_DAYS, warehouse=
     periods = [report_period(r) for r in report_days]
     lo, hi = min(p[0] for p in periods), max(p[1] for p in periods)
     _balances_from_seed(wh, f, lo, hi)
-    parts = [jobs.fill_f101(wh, f, r) for r in report_days]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return jobs.fill_f101_many(wh, f, report_days)
 
 
 def month_close(spark, feed_dir, report_day: date = date(2018, 3, 1), warehouse=None):
@@ -407,3 +403,9 @@ def unmapped_ledger_accounts(spark, feed_dir, lo: date = JANUARY[0], hi: date =
     return A.unmapped_prefixes(A.ledger_mapping(f.accounts, f.ledger, lo, hi))
 
 
+
+
+def ledger_daily_turnover(spark, feed_dir, lo: date = JANUARY[0], hi: date = JANUARY[1]):
+    """Daily rouble turnover per chapter, ledger account and side."""
+    f = _feeds(spark, feed_dir)
+    return A.ledger_turnover_by_day(f.accounts, f.ledger, turnover(f.postings, f.accounts, f.rates, lo, hi), lo, hi)

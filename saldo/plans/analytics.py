@@ -16,7 +16,7 @@ from saldo.functions.money import currency_class, is_rouble, money, side_sign
 from saldo.functions.validity import valid_closed, valid_open
 from saldo.operators.broadcast import bounded_broadcast
 from saldo.operators.rates import daily_rates, rate_versions_by_day
-from saldo.operators.versions import account_days, account_versions_on, day_spine, latest_per_key
+from saldo.operators.versions import account_days, account_versions_on, day_spine, latest_per_key, version_days_open
 from saldo.plans.f101 import account_mapping, accounts_in_period
 from saldo.plans.turnover import kept_postings, postings_with_validity
 
@@ -372,3 +372,27 @@ def ledger_mapping(accounts: DataFrame, ledger: DataFrame, lo: date, hi: date) -
 def unmapped_prefixes(mapping: DataFrame) -> DataFrame:
     return mapping.where(~F.col("mapped")).groupBy("ledger_account").agg(
         F.count(F.lit(1)).alias("accounts"), F.count_if(F.col("currency_class") == "rub").alias("rub_accounts"))
+
+
+def ledger_turnover_by_day(accounts: DataFrame, ledger: DataFrame, turnover: DataFrame, lo: date, hi: date) -> DataFrame:
+    """Daily rouble turnover per chapter, ledger account and side: the daily view of Form 101.
+
+    Each turnover row is classified by the account version valid that day
+    (ledger account = first five characters of its number, side = its type)
+    and the chart version valid that day with the latest start.  Turnover of
+    an account without a valid version forms a group with NULL keys.
+    """
+    spine = account_days(accounts, lo, hi).select(
+        "on_date", "account_rk", F.substring("account_number", 1, LEDGER_WIDTH).alias("ledger_account"),
+        F.col("char_type").alias("characteristic"))
+    t = turnover.where(F.col("on_date").between(F.lit(lo), F.lit(hi)))
+    x = t.join(spine, ["on_date", "account_rk"], "left")
+    chart_days = version_days_open(ledger, "start_date", "end_date", lo, hi, ["ledger_account"]).select(
+        F.col("on_date").alias("_cd"), F.col("ledger_account").cast("string").alias("_lt"), "chapter", "start_date")
+    chart = bounded_broadcast(latest_per_key(chart_days, ["_cd", "_lt"], "start_date").drop("start_date"))
+    y = x.join(chart, (x["on_date"] == chart["_cd"]) & (x["ledger_account"] == chart["_lt"]), "left")
+    return y.groupBy("on_date", "chapter", "ledger_account", "characteristic").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        money(F.sum("debet_amount_rub")).alias("debet_amount_rub"),
+        money(F.sum("credit_amount_rub")).alias("credit_amount_rub"),
+    )

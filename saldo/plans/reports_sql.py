@@ -297,3 +297,16 @@ EXPORT_F101_CSV_SQL = with_clean(
     + ",allb AS (SELECT * FROM seed UNION ALL SELECT * FROM balances),"
     + f101_ctes(*JAN, "allb", "turnover")
     + "\nSELECT 'export_to_csv' AS task_id, 'SUCCESS' AS status, count(*) AS records_processed FROM f101")
+
+LEDGER_DAILY_TURNOVER_SQL = with_clean(turnover_ctes(*JAN) + "," + _chosen_account_days(*JAN) + """,
+x AS (SELECT t.on_date, substr(c.account_number, 1, 5) AS ledger_account, c.char_type AS characteristic,
+             t.debet_amount_rub, t.credit_amount_rub
+      FROM turnover t LEFT JOIN chosen_days c USING (on_date, account_rk))
+SELECT x.on_date,
+       (SELECT arg_max_null(l.chapter, l.start_date) FROM clean_ledger_feed l
+         WHERE CAST(l.ledger_account AS VARCHAR) = x.ledger_account AND l.start_date <= x.on_date
+           AND (l.end_date IS NULL OR l.end_date >= x.on_date)) AS chapter,
+       x.ledger_account, x.characteristic, count(*) AS accounts,
+       CAST(sum(x.debet_amount_rub) AS DECIMAL(23,8)) AS debet_amount_rub,
+       CAST(sum(x.credit_amount_rub) AS DECIMAL(23,8)) AS credit_amount_rub
+FROM x GROUP BY ALL""")

@@ -18,7 +18,7 @@ from saldo.constants import SEED_DAY
 from saldo.functions.dates import days_between, report_period
 from saldo.plans.as_written import turnover_as_written
 from saldo.plans.balances import balances_between, opening_balance, opening_balance_as_written
-from saldo.plans.f101 import f101_as_written, f101_period
+from saldo.plans.f101 import f101_as_written, f101_period, f101_periods
 from saldo.plans.turnover import turnover
 from saldo.sources.feeds import Feeds
 from saldo.warehouse.store import Warehouse
@@ -103,6 +103,19 @@ def fill_f101(wh: Warehouse, feeds: Feeds, report_day: date, table: str = F101_M
     return wh.read(table).where((F.col("from_date") == F.lit(lo)) & (F.col("to_date") == F.lit(hi)))
 
 
+def fill_f101_many(wh: Warehouse, feeds: Feeds, report_days, table: str = F101_MART) -> DataFrame:
+    """Form 101 for several report dates in one plan; replaces each of their periods."""
+    periods = [report_period(r) for r in report_days]
+    lo, hi = min(p[0] for p in periods), max(p[1] for p in periods)
+    with logged(wh, "fill_f101_round_f", list(report_days), "Form 101"):
+        balances = _between(wh.read(BALANCE_MART), lo - timedelta(days=1), hi)
+        t = _between(wh.read(TURNOVER_MART), lo, hi)
+        report = f101_periods(feeds.accounts, feeds.ledger, balances, t, report_days)
+        wh.replace_slices(report, table, [{"from_date": a, "to_date": b} for a, b in periods])
+    keys = F.struct("from_date", "to_date").isin(*[F.struct(F.lit(a), F.lit(b)) for a, b in periods])
+    return wh.read(table).where(keys)
+
+
 def stored_days(wh: Warehouse, table: str, lo: date, hi: date) -> set[date]:
     """Days of [lo, hi] whose slice is in ``table`` (a bounded, per-day listing)."""
     return {r[0] for r in _between(wh.read(table), lo, hi).select("on_date").distinct().collect()}

@@ -34,6 +34,7 @@ CASES = [
     ("wrong_sign_balances", R.WRONG_SIGN_BALANCES_SQL),
     ("account_daily_statement", R.ACCOUNT_DAILY_STATEMENT_SQL),
     ("balance_as_of_date", R.BALANCE_AS_OF_DATE_SQL),
+    ("ledger_daily_turnover", R.LEDGER_DAILY_TURNOVER_SQL),
 ]
 
 JOB_CASES = [
