@@ -25,7 +25,8 @@ def postings_between(postings: DataFrame, lo: date, hi: date) -> DataFrame:
 
 
 def postings_with_validity(postings: DataFrame, accounts: DataFrame, lo: date, hi: date,
-                           broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                           broadcast_rows: int = BROADCAST_ROW_LIMIT,
+                           intervals: DataFrame | None = None) -> DataFrame:
     """Postings of [lo, hi] with, per leg, whether its account has a version valid
     that day (``credit_valid``, ``debet_valid``) and that version's ``currency_rk``.
 
@@ -35,7 +36,8 @@ def postings_with_validity(postings: DataFrame, accounts: DataFrame, lo: date, h
     on (day, account), which spreads a busy account over its days.
     """
     p = postings_between(postings, lo, hi)
-    intervals = account_intervals(accounts, lo, hi)
+    if intervals is None:
+        intervals = validity_intervals(accounts, lo, hi, broadcast_rows)
     if fits_broadcast(intervals, broadcast_rows):
         iv = F.broadcast(intervals)
         c = iv.select(F.col("account_rk").alias("_ca"), F.col("valid_from").alias("_cf"),
@@ -67,10 +69,20 @@ def postings_with_validity(postings: DataFrame, accounts: DataFrame, lo: date, h
     return out.drop("_ca", "_da", *extra)
 
 
+def validity_intervals(accounts: DataFrame, lo: date, hi: date, broadcast_rows: int) -> DataFrame:
+    """Account validity intervals of [lo, hi]; when they may be broadcast they are read
+    three times (size check, credit leg, debit leg), so they are materialised once
+    in the shared checkpoint folder when one is set."""
+    intervals = account_intervals(accounts, lo, hi)
+    if broadcast_rows <= 0 or not intervals.sparkSession.sparkContext.getCheckpointDir():
+        return intervals
+    return intervals.checkpoint(eager=True)
+
+
 def kept_postings(postings: DataFrame, accounts: DataFrame, lo: date, hi: date,
-                  broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                  broadcast_rows: int = BROADCAST_ROW_LIMIT, intervals: DataFrame | None = None) -> DataFrame:
     """Postings of [lo, hi] where at least one of the two accounts is valid that day."""
-    p = postings_with_validity(postings, accounts, lo, hi, broadcast_rows)
+    p = postings_with_validity(postings, accounts, lo, hi, broadcast_rows, intervals)
     return p.where(F.col("credit_valid") | F.col("debet_valid"))
 
 
@@ -152,13 +164,15 @@ def turnover_sums(postings: DataFrame, accounts: DataFrame, lo: date, hi: date)
 
 
 def turnover_sums_broadcast(postings: DataFrame, accounts: DataFrame, lo: date, hi: date,
-                            broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                            broadcast_rows: int = BROADCAST_ROW_LIMIT,
+                            intervals: DataFrame | None = None) -> DataFrame:
     """As :func:`turnover_sums`, resolving both legs against broadcast validity intervals.
 
     Both lookups run map-side, so the only shuffle of posting-sized data is
-    the final, map-side-combined sum per account-day.
+    the final, map-side-combined sum per account-day.  Intervals over
+    ``broadcast_rows`` fall back to the per-(day, account) lookup.
     """
-    kept = kept_postings(postings, accounts, lo, hi, broadcast_rows)
+    kept = kept_postings(postings, accounts, lo, hi, broadcast_rows, intervals)
     return posting_legs(kept).groupBy("on_date", "account_rk", "currency_rk").agg(
         money(F.sum("credit_amount")).alias("credit_amount"), money(F.sum("debet_amount")).alias("debet_amount"))
 
@@ -173,8 +187,9 @@ def turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame, lo: dat
     range fit under ``broadcast_rows`` they are broadcast; otherwise legs are
     summed first and matched to versions by shuffle joins.
     """
-    if fits_broadcast(account_intervals(accounts, lo, hi), broadcast_rows):
-        sums = turnover_sums_broadcast(postings, accounts, lo, hi, broadcast_rows)
+    intervals = validity_intervals(accounts, lo, hi, broadcast_rows)
+    if fits_broadcast(intervals, broadcast_rows):
+        sums = turnover_sums_broadcast(postings, accounts, lo, hi, broadcast_rows, intervals)
     else:
         sums = turnover_sums(postings, accounts, lo, hi)
     priced = with_rate(sums, bounded_broadcast(daily_rates(rates, lo, hi)))
