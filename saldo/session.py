@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings that matter at scale: AQE re-plans joins from runtime sizes,
@@ -43,8 +46,15 @@ def apply_ledger_conf(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-shared folder for checkpoints and job outputs (``spark.checkpoint.dir``)."""
+    """The cluster-shared folder for checkpoints and job outputs (``spark.checkpoint.dir``).
+
+    Without that setting, a session on one machine gets a new temporary folder; a
+    cluster is refused, since its executors could not see one.
+    """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="saldo-shared-"))
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
