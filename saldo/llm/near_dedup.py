@@ -25,10 +25,10 @@ ORDERS, DEPTH = 16, 3
 VALUES = ORDERS * DEPTH
 #: Texts before a text in its region that it is compared with.
 REACH = 512
-#: Likeliest partners per text, order and round; up to so many, all are confirmed.
-PARTNERS = 8
-#: Rounds of search; later ones look only for links between different groups.
-ROUNDS = 2
+#: Partners of a text in an order up to which all are confirmed one by one.  Of more, those of the
+#: smallest ids and the likeliest one are, which joins a crowd of copies at a few hubs.  The
+#: texts of a crowd then meet again with their full sets, to find links between its groups.
+PARTNERS, HUBS = 8, 2
 
 _FACTORS = np.random.Generator(np.random.PCG64(80)).integers(1, 2**31, (VALUES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -57,51 +57,90 @@ def _features(batches, size: int):
              pa.array(signs, pa.binary())], ["id", "n", "one", "two", "sign"])
 
 
-def _pairs(signs: np.ndarray, n: np.ndarray, group: np.ndarray, new: int, least: float):
-    """Index pairs (earlier, later) of likely partners, for the texts from index ``new`` on."""
-    alike = np.zeros((len(signs) - new, len(signs)), np.int16)
-    for v in range(VALUES):
-        alike += signs[new:, v, None] == signs[None, :, v]
-    later = np.arange(new, len(signs))[:, None]
-    near = np.minimum(n[new:, None], n) >= least * np.maximum(n[new:, None], n)
-    # An estimate this low comes from a pair over the limit with a probability of about 1e-5.
-    enough = VALUES * (least - 4.3 * (least * (1 - least) / VALUES) ** 0.5)
-    alike[~near | (np.arange(len(signs)) >= later) | (group[new:, None] == group) | (alike < enough)] = 0
-    many = np.count_nonzero(alike, axis=1) > PARTNERS
-    if many.any():
-        some = alike[many]
-        first = np.argmax(some > 0, axis=1)
-        cut = -np.partition(-some, PARTNERS - 1, axis=1)[:, PARTNERS - 1]
-        ties = np.cumsum(some == cut[:, None], axis=1)
-        keep = (some > cut[:, None]) | ((some == cut[:, None]) & (ties <= PARTNERS))
-        keep[np.arange(len(some)), first] = True
-        alike[many] = np.where(keep, some, 0)
-    j, i = np.nonzero(alike)
-    return i, j + new
+def _windows(batches, columns: tuple[str, ...]):
+    """Slices of a region: the columns and the index of the first text that is new to the window.
 
-
-def _candidates(batches, least: float):
-    """Rows come sorted by (region, rolled signature); yields candidate pairs of ids."""
+    Rows come sorted by (region, rolled signature).  Each text is new once and sees the ``REACH`` texts
+    before it and those after it in its slice.
+    """
     held = None
     for batch in batches:
-        region, ids, n, group = (batch.column(c).to_numpy() for c in ("region", "id", "n", "group"))
-        signs = np.frombuffer(b"".join(batch.column("sign").to_pylist()), ">u2").reshape(-1, VALUES)
-        new = 0
-        if held is not None:
-            new = len(held[0])
-            region, ids, n, group, signs = (np.concatenate(x) for x in zip(held, (region, ids, n, group, signs), strict=True))
-        a, b = [], []
+        rows = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("region", *columns)]
+        new = 0 if held is None else len(held[0])
+        rows = rows if held is None else [np.concatenate(x) for x in zip(held, rows, strict=True)]
+        region = rows[0]
         starts = np.append(np.flatnonzero(np.append(True, region[1:] != region[:-1])), len(region))
         for lo, hi in zip(starts[:-1], starts[1:], strict=True):
             for at in range(max(lo, new), hi, REACH) if hi - lo > 1 and hi > new else ():
-                back, to = max(lo, at - REACH), min(hi, at + REACH)
-                i, j = _pairs(signs[back:to], n[back:to], group[back:to], at - back, least)
-                a.append(ids[back:to][i])
-                b.append(ids[back:to][j])
+                back = max(lo, at - REACH)
+                yield [x[back : min(hi, at + REACH)] for x in rows[1:]], at - back
         keep = max(starts[-2], len(region) - REACH)
-        held = tuple(x[keep:] for x in (region, ids, n, group, signs))
-        if a:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (a, b)], ["a", "b"])
+        held = [x[keep:] for x in rows]
+
+
+def _batched(pairs, most: int = 100_000):
+    """(a, b) arrays as record batches."""
+    held, size = [], 0
+    for pair in pairs:
+        held.append(pair)
+        size += len(pair[0])
+        if size >= most:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*held, strict=True)], ["a", "b"])
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*held, strict=True)], ["a", "b"])
+
+
+def _candidates(batches, least: float):
+    """Pairs of ids whose signatures are alike; of a crowd some pairs, and each of its texts with itself."""
+    # An estimate this low comes from a pair over the limit with a probability of about 1e-5.
+    enough = VALUES * (least - 4.3 * (least * (1 - least) / VALUES) ** 0.5)
+    for (ids, n, signs), new in _windows(batches, ("id", "n", "sign")):
+        signs = np.frombuffer(b"".join(signs), ">u2").reshape(-1, VALUES)
+        alike = np.zeros((len(signs) - new, len(signs)), np.int16)
+        for v in range(VALUES):
+            alike += signs[new:, v, None] == signs[None, :, v]
+        alike[(np.minimum(n[new:, None], n) < least * np.maximum(n[new:, None], n)) | (alike < enough)] = 0
+        alike[np.arange(len(alike)), np.arange(new, len(signs))] = 0
+        many = np.flatnonzero(np.count_nonzero(alike, axis=1) > PARTNERS)
+        if len(many):
+            some = alike[many]
+            crowd = np.union1d(ids[new:][many], ids[some.any(axis=0)])
+            first = np.where(some > 0, ids, np.iinfo(np.int64).max).argsort(axis=1, kind="stable")[:, :HUBS]
+            alike[many] = 0
+            alike[many[:, None], np.append(first, some.argmax(axis=1)[:, None], axis=1)] = 1
+            yield crowd, crowd
+        i, j = np.nonzero(alike)
+        yield ids[new:][i], ids[j]
+
+
+def _shared(sets: list[np.ndarray], new: int, columns: int = 1 << 14) -> np.ndarray:
+    """Sizes of the intersections of the sets from index ``new`` on with all."""
+    values, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    place = (np.cumsum(count > 1) - 1)[place][(common := (count > 1)[place])]
+    owner, out = owner[common], np.zeros((len(sets) - new, len(sets)), np.float64)
+    order = np.argsort(place, kind="stable")
+    place, owner = place[order], owner[order]
+    for at in range(0, int(place[-1]) + 1 if len(place) else 0, columns):
+        lo, hi = np.searchsorted(place, (at, at + columns))
+        marks = np.zeros((len(sets), columns), np.float32)
+        marks[owner[lo:hi], place[lo:hi] - at] = 1
+        out += marks[new:] @ marks.T
+    return out
+
+
+def _crowd_links(batches, least: int):
+    """Confirmed links between different groups, one for each text and other group."""
+    for (ids, groups, sets), new in _windows(batches, ("id", "group", "shingles")):
+        if (groups == groups[0]).all():
+            continue
+        sets = [np.frombuffer(s, np.uint64) for s in sets]
+        size, shared = np.array([len(s) for s in sets]), _shared(sets, new)
+        linked = 100 * shared >= least * (size[new:, None] + size - shared)
+        i, j = np.nonzero(linked & (groups[new:, None] != groups))
+        _, one = np.unique(np.stack([i, groups[j]]), axis=1, return_index=True)
+        yield ids[new:][i[one]], ids[j[one]]
 
 
 def _sets(batches, size: int):
@@ -122,6 +161,17 @@ def _confirmed(batches, least: int):
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _forest(sets: DataFrame, more: DataFrame | None = None) -> DataFrame:
+    """Each set once per order, sorted by its signature as the order reads it, with the columns of ``more``."""
+    step = 2 * DEPTH
+    turned = F.concat(F.expr(f"substring(sign, o * {step} + 1)"), F.expr(f"substring(sign, 1, o * {step})"))
+    trees = sets.select(F.col("first").alias("id"), "n", "sign", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("o"))
+    trees = trees.select("id", "n", "sign", turned.alias("turned"), F.xxhash64("o", F.substring(turned, 1, step)).alias("region"))
+    if more is not None:
+        trees = trees.drop("n", "sign").join(more, "id")
+    return trees.repartition("region").sortWithinPartitions("region", "turned", "id").drop("turned")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, least: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``least`` percent or more.
 
@@ -135,26 +185,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, least: int = 80, key: str =
     seen = texts.mapInArrow(lambda b: _features(b, size), "id long, n long, one long, two long, sign binary").checkpoint()
     full = seen.where("n > 0")
     sets = full.groupBy("n", "one", "two").agg(F.min("id").alias("first"), F.first("sign").alias("sign")).checkpoint()
-    groups = sets.select(F.col("first").alias("id"), "n", "sign", F.col("first").alias("group"))
-    links = None
-    for _ in range(ROUNDS):
-        step = 2 * DEPTH
-        turned = F.concat(F.expr(f"substring(sign, o * {step} + 1)"), F.expr(f"substring(sign, 1, o * {step})"))
-        trees = groups.select("id", "n", "group", "sign", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("o"))
-        trees = trees.select("id", "n", "group", "sign", turned.alias("turned"), "o")
-        trees = trees.select(F.xxhash64("o", F.expr(f"substring(turned, 1, {step})")).alias("region"), "turned", "id", "n", "group", "sign")
-        trees = trees.repartition("region").sortWithinPartitions("region", "turned", "id").drop("turned")
-        pairs = trees.mapInArrow(lambda b: _candidates(b, least / 100), "a long, b long")
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-        wanted = pairs.select(F.col("a").alias("id")).unionAll(pairs.select("b")).distinct()
-        bodies = texts.join(wanted, "id", "left_semi").mapInArrow(lambda b: _sets(b, size), "id long, shingles binary").checkpoint()
-        pairs = pairs.join(bodies.toDF("a", "x"), "a").join(bodies.toDF("b", "y"), "b")
-        found = pairs.mapInArrow(lambda b: _confirmed(b, least), "a long, b long").checkpoint()
-        links = found if links is None else links.unionAll(found)
-        joined = connected_components(links)
-        groups = groups.drop("group").join(joined.toDF("id", "component"), "id", "left").select(
-            "id", "n", "sign", F.coalesce("component", "id").alias("group")).checkpoint()
-    of = sets.join(groups.select(F.col("id").alias("first"), "group"), "first").select("n", "one", "two", "group")
+    trees = _forest(sets)
+    pairs = trees.mapInArrow(lambda b: _batched(_candidates(b, least / 100)), "a long, b long")
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    bodies = texts.join(wanted, "id", "left_semi").mapInArrow(lambda b: _sets(b, size), "id long, shingles binary").checkpoint()
+    both = pairs.where("a != b").join(bodies.toDF("a", "x"), "a").join(bodies.toDF("b", "y"), "b")
+    links = both.mapInArrow(lambda b: _confirmed(b, least), "a long, b long").checkpoint()
+    groups = connected_components(links)
+    crowd = pairs.where("a = b").select(F.col("a").alias("first"))
+    trees = _forest(sets.join(crowd, "first"), bodies.join(groups.toDF("id", "group"), "id", "left").select(
+        "id", "shingles", F.coalesce("group", "id").alias("group")))
+    more = trees.mapInArrow(lambda b: _batched(_crowd_links(b, least)), "a long, b long").checkpoint()
+    groups = connected_components(links.unionAll(more)).toDF("first", "group")
+    of = sets.join(groups, "first", "left").select("n", "one", "two", F.coalesce("group", "first").alias("group"))
     component = F.coalesce("group", "id")
     return seen.join(of, ["n", "one", "two"], "left").select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"),
