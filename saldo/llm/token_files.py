@@ -12,6 +12,7 @@ A corpus is a folder with two Parquet tables: ``ranks`` (rank, id) and ``tokens`
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,8 @@ from pyspark.sql import Window as W
 
 #: Byte places that four numbers fill, by control byte: two bits each hold length - 1, the lowest first.
 PLACES = np.arange(4) <= ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3)[:, :, None]
-#: Different words whose ids a task remembers.
-REMEMBERED = 200_000
+#: Different words whose ids a worker remembers.
+REMEMBERED = 500_000
 
 
 def pack(numbers: np.ndarray) -> tuple[bytes, bytes]:
@@ -53,22 +54,34 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, np.ndarray] = {}
+        special = self.tokenizer.get_added_tokens_decoder()
+        self.mark = next((i for i, token in sorted(special.items()) if not token.normalized), None)
+        self.between = special[self.mark].content if self.mark is not None else None
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words; a special token between them, which no text can join to its neighbours, saves a call for each."""
+        apart = [w for w in words if self.between is None or self.between in w]
+        for word, found in zip(apart, self.tokenizer.encode_batch(apart, add_special_tokens=False), strict=True):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        joined = [w for w in words if w not in self.known]
+        for at in range(0, len(joined), 1000):
+            part = joined[at : at + 1000]
+            ids = np.array(self.tokenizer.encode_batch_fast([self.between.join(part)], add_special_tokens=False)[0].ids, "<u4")
+            ends = [*np.flatnonzero(ids == self.mark).tolist(), len(ids)]
+            self.known.update((w, ids[a:b].tobytes()) for w, a, b in zip(part, [0, *(e + 1 for e in ends[:-1])], ends, strict=True))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, bounds): the ids of text i are ``ids[bounds[i]:bounds[i + 1]]``; null texts have none."""
         words = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
         coded = words.flatten().dictionary_encode()
-        coded = coded.combine_chunks() if isinstance(coded, pa.ChunkedArray) else coded
         vocabulary = coded.dictionary.to_pylist()
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = [w for w in vocabulary if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, np.uint32)
+        self._learn(list({w for w in vocabulary if w not in self.known}))
         ids = [self.known[w] for w in vocabulary]
-        lengths = np.array([len(x) for x in ids], np.int64)
-        table = np.concatenate([np.zeros(0, np.uint32), *ids])
+        lengths = np.array([len(x) // 4 for x in ids], np.int64)
+        table = np.frombuffer(b"".join(ids), "<u4")
         at = coded.indices.to_numpy()
         count = lengths[at]
         ends = np.append(0, np.cumsum(count))
@@ -78,7 +91,7 @@ class WordEncoder:
         return out, ends[offsets - offsets[0]]
 
 
-def _texts(batches: Iterator[pa.RecordBatch], most: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+def _texts(batches: Iterator[pa.RecordBatch], most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """Batches of a few MB, cut between rows."""
     for batch in batches:
         rows = max(1, min(len(batch), int(len(batch) * most / max(batch.nbytes, 1))))
@@ -86,25 +99,43 @@ def _texts(batches: Iterator[pa.RecordBatch], most: int = 1 << 23) -> Iterator[p
             yield batch.slice(at, rows)
 
 
-def _counted(batches, tokenizer_file: str):
-    encoder, counts = WordEncoder(tokenizer_file), np.zeros(0, np.int64)
+@cache
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """One per worker process, so that later tasks find the words of earlier ones."""
+    return WordEncoder(tokenizer_file)
+
+
+def _encoded(batches, tokenizer_file: str):
+    """Ids of whole texts, compressed for the way to the disk and back."""
+    squeeze = pa.Codec("zstd", 1)
     for batch in _texts(batches):
-        new = np.bincount(encoder.encode(batch.column(0))[0], minlength=len(counts))
+        ids, bounds = _encoder(tokenizer_file).encode(batch.column(1))
+        out = [squeeze.compress(ids[a:b].astype("<u4").tobytes(), asbytes=True) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(bounds)), pa.array(out, pa.binary())], ["id", "n", "ids"])
+
+
+def _ids(batch: pa.RecordBatch) -> list[np.ndarray]:
+    squeeze = pa.Codec("zstd", 1)
+    return [np.frombuffer(squeeze.decompress(x, 4 * n, asbytes=True), "<u4")
+            for x, n in zip(batch.column("ids").to_pylist(), batch.column("n").to_pylist(), strict=True)]
+
+
+def _counted(batches):
+    counts = np.zeros(0, np.int64)
+    for batch in batches:
+        new = np.bincount(np.concatenate([np.zeros(0, np.uint32), *_ids(batch)]), minlength=len(counts))
         new[: len(counts)] += counts
         counts = new
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["token", "n"])
 
 
-def _packed(batches, tokenizer_file: str, ranks: np.ndarray, end_id: int):
-    encoder = WordEncoder(tokenizer_file)
-    for batch in _texts(batches):
-        ids, bounds = encoder.encode(batch.column(1))
-        ranked = ranks[ids]
-        coded = [pack(np.append(ranked[a:b], ranks[end_id])) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+def _packed(batches, ranks: np.ndarray, end_id: int):
+    for batch in batches:
+        coded = [pack(ranks[np.append(ids, np.uint32(end_id))]) for ids in _ids(batch)]
         control, data = zip(*coded, strict=True) if coded else ((), ())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(np.diff(bounds) + 1), pa.array(control, pa.binary()), pa.array(data, pa.binary())],
+            [batch.column("id"), pc.add(batch.column("n"), 1), pa.array(control, pa.binary()), pa.array(data, pa.binary())],
             ["id", "n", "control", "data"])
 
 
@@ -113,18 +144,19 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
 
     ``tokenizer_file`` must be readable at the same path on every executor.  A null
     or empty text has the end id alone.  Rows of equal keys keep no order among each other.
+    Texts are encoded once; the ids wait in a checkpoint while they are counted.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    counts = texts.select("text").mapInArrow(lambda b: _counted(b, tokenizer_file), "token long, n long")
+    coded = texts.mapInArrow(lambda b: _encoded(b, tokenizer_file), "id long, n long, ids binary").checkpoint()
+    counts = coded.select("n", "ids").mapInArrow(_counted, "token long, n long")
     # One row per id of the vocabulary at most.
     order = counts.groupBy("token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token").toPandas()["token"].tolist()
     order += [end_id] * (end_id not in order)
     ranks = np.zeros(max(order) + 1, np.uint32)
     ranks[order] = np.arange(len(order))
-    session = docs.sparkSession
-    session.createDataFrame(list(enumerate(order)), "rank long, id long").coalesce(1).write.parquet(f"{folder}/ranks")
-    coded = texts.mapInArrow(lambda b: _packed(b, tokenizer_file, ranks, end_id), "id long, n long, control binary, data binary")
+    docs.sparkSession.createDataFrame(list(enumerate(order)), "rank long, id long").coalesce(1).write.parquet(f"{folder}/ranks")
     coded = coded.repartitionByRange("id").sortWithinPartitions("id")
+    coded = coded.mapInArrow(lambda b: _packed(b, ranks, end_id), "id long, n long, control binary, data binary")
     coded.select(F.spark_partition_id().alias("part"), "*").write.parquet(f"{folder}/tokens")
 
 
