@@ -6,7 +6,8 @@ ranks and the data bytes follow without gaps in a column of their own; so a tabl
 lookup on the control bytes says where each byte goes, for a whole document at once.
 
 A corpus is a folder with two Parquet tables: ``ranks`` (rank, id) and ``tokens``
-(part, id, n, control, data), sorted by document id within and across the parts.
+(part, id, n, start, control, data), sorted by document id within and across the parts;
+``start`` counts the ids before a document in its part.
 """
 
 from __future__ import annotations
@@ -131,12 +132,15 @@ def _counted(batches):
 
 
 def _packed(batches, ranks: np.ndarray, end_id: int):
+    before = 0
     for batch in batches:
         coded = [pack(ranks[np.append(ids, np.uint32(end_id))]) for ids in _ids(batch)]
         control, data = zip(*coded, strict=True) if coded else ((), ())
+        n = batch.column("n").to_numpy() + 1
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pc.add(batch.column("n"), 1), pa.array(control, pa.binary()), pa.array(data, pa.binary())],
-            ["id", "n", "control", "data"])
+            [batch.column("id"), pa.array(n), pa.array(before + np.cumsum(n) - n), pa.array(control, pa.binary()), pa.array(data, pa.binary())],
+            ["id", "n", "start", "control", "data"])
+        before += int(n.sum())
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
@@ -156,7 +160,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
     ranks[order] = np.arange(len(order))
     docs.sparkSession.createDataFrame(list(enumerate(order)), "rank long, id long").coalesce(1).write.parquet(f"{folder}/ranks")
     coded = coded.repartitionByRange("id").sortWithinPartitions("id")
-    coded = coded.mapInArrow(lambda b: _packed(b, ranks, end_id), "id long, n long, control binary, data binary")
+    coded = coded.mapInArrow(lambda b: _packed(b, ranks, end_id), "id long, n long, start long, control binary, data binary")
     coded.select(F.spark_partition_id().alias("part"), "*").write.parquet(f"{folder}/tokens")
 
 
@@ -164,8 +168,8 @@ def _unpacked(batches, ids: np.ndarray):
     for batch in batches:
         rows = zip(batch.column("control").to_pylist(), batch.column("data").to_pylist(), batch.column("n").to_pylist(), strict=True)
         out = [ids[unpack(*row)].tobytes() for row in rows]
-        yield pa.RecordBatch.from_arrays([batch.column("part"), batch.column("id"), batch.column("n"), pa.array(out, pa.binary())],
-                                         ["part", "id", "n", "ids"])
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("part", "id", "n", "start")), pa.array(out, pa.binary())],
+                                         ["part", "id", "n", "start", "ids"])
 
 
 def read_tokens(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
@@ -176,8 +180,6 @@ def read_tokens(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFr
     # One row per part.
     parts = tokens.groupBy("part").agg(F.sum("n").alias("n"))
     parts = parts.select("part", (F.sum("n").over(W.orderBy("part")) - F.col("n")).alias("before"))
-    within = F.sum("n").over(W.partitionBy("part").orderBy("id").rowsBetween(W.unboundedPreceding, 0)) - F.col("n")
-    starts = tokens.select("part", "id", "n", within.alias("within")).join(F.broadcast(parts), "part")
-    starts = starts.select("id", (F.col("before") + F.col("within")).alias("start"))
-    texts = tokens.mapInArrow(lambda b: _unpacked(b, ids), "part int, id long, n long, ids binary")
-    return texts.join(starts, "id").select(F.col("id").alias(key), "start", F.col("n").alias("n_tokens"), "ids")
+    texts = tokens.mapInArrow(lambda b: _unpacked(b, ids), "part int, id long, n long, start long, ids binary")
+    return texts.join(F.broadcast(parts), "part").select(
+        F.col("id").alias(key), (F.col("before") + F.col("start")).alias("start"), F.col("n").alias("n_tokens"), "ids")
