@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.sql import functions as F
 from pyspark.sql import SparkSession
 
 from saldo.constants import JANUARY, QUARTER, QUARTER_REPORT_DAYS, REPORT_DAY, SEED_DAY
@@ -133,9 +134,15 @@ def fill_turnover_range(spark, feed_dir, lo: date = JANUARY[0], hi: date = JANUA
 
 
 def _balances_from_seed(wh, f, lo, hi):
-    jobs.seed_balances(wh, f, date.fromordinal(lo.toordinal() - 1))
-    jobs.fill_turnover(wh, f, lo, hi)
-    return jobs.fill_balances(wh, f, lo, hi)
+    """Balances of [lo, hi] from the stored day before ``lo``; without one, from the opening seed on."""
+    before, start = date.fromordinal(lo.toordinal() - 1), lo
+    if before <= SEED_DAY:
+        jobs.seed_balances(wh, f, before)
+    elif wh.read(jobs.BALANCE_MART).where(F.col("on_date") == F.lit(before)).isEmpty():
+        jobs.seed_balances(wh, f, SEED_DAY)
+        start = date.fromordinal(SEED_DAY.toordinal() + 1)
+    jobs.fill_turnover(wh, f, start, hi)
+    return jobs.fill_balances(wh, f, start, hi).where(F.col("on_date").between(F.lit(lo), F.lit(hi)))
 
 
 def fill_balance_day(spark, feed_dir, day: date = JANUARY[0], warehouse=None):

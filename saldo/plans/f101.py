@@ -42,7 +42,8 @@ def chosen_accounts(accounts: DataFrame, lo: date, hi: date) -> DataFrame:
 
 def chapters_in_period(ledger: DataFrame, lo: date, hi: date) -> DataFrame:
     """(ledger_text, chapter, ledger_account_name): the latest chart version valid in the period."""
-    valid = ledger.where(overlaps(F.col("start_date"), F.col("end_date"), lo, hi)).select(
+    sound = F.col("end_date").isNull() | (F.col("start_date") <= F.col("end_date"))
+    valid = ledger.where(sound & overlaps(F.col("start_date"), F.col("end_date"), lo, hi)).select(
         F.col("ledger_account").cast("string").alias("ledger_text"), "chapter", "ledger_account_name", "start_date"
     )
     return latest_per_key(valid, ["ledger_text"], "start_date").drop("start_date")

@@ -16,10 +16,9 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", app="saldo-tests", shuffle_partitions=4)
+    s = build_session("local[4]", app="saldo-tests", shuffle_partitions=4,
+                      extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="saldo-tests-")})
     s.sparkContext.setLogLevel("FATAL")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="saldo-tests-"))
     yield s
 
 
