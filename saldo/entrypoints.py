@@ -207,6 +207,8 @@ def turnover_as_written(spark, feed_dir, lo: date = JANUARY[0], hi: date = JANUA
 def balance_as_written(spark, feed_dir, lo: date = JANUARY[0], hi: date = JANUARY[1], warehouse=None):
     """Balances following from the literal seed and literal turnover."""
     f, wh = _setup(spark, feed_dir, warehouse)
+    # The seed checks itself before it writes; a turnover that cannot be computed must stop it too.
+    turnover_as_written_plan(f.postings, f.accounts, f.rates, lo, hi).write.format("noop").mode("overwrite").save()
     jobs.seed_balances_as_written(wh, f, date.fromordinal(lo.toordinal() - 1), table=BALANCE_AW)
     jobs.fill_turnover(wh, f, lo, hi, table=TURNOVER_AW, as_written=True)
     return jobs.fill_balances(wh, f, lo, hi, table=BALANCE_AW, turnover_table=TURNOVER_AW)
@@ -280,7 +282,7 @@ def f101_side_totals(spark, feed_dir, report_days=QUARTER_REPORT_DAYS, warehouse
 
 def balance_as_of_date(spark, feed_dir, day: date = date(2018, 2, 20)):
     f = _feeds(spark, feed_dir)
-    t, seed, b = _standard_marts(f, *QUARTER)
+    t, seed, b = _standard_marts(f, QUARTER[0], max(day, QUARTER[0]))
     return A.balance_as_of(seed, b, day)
 
 

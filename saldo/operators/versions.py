@@ -47,6 +47,21 @@ def day_spine(start: Column, end: Column, lo: date, hi: date) -> Column:
     return F.when(s <= e, F.sequence(s, e)).otherwise(F.array().cast("array<date>"))
 
 
+def versions_touching(accounts: DataFrame, lo: date, hi: date) -> DataFrame:
+    """Versions valid on some day of [lo, hi]; inverted ones never are."""
+    return accounts.where(
+        (F.col("data_actual_date") <= F.lit(hi)) & (F.col("data_actual_end_date") >= F.lit(lo))
+        & (F.col("data_actual_date") <= F.col("data_actual_end_date"))
+    )
+
+
+def overlapping_keys(versions: DataFrame) -> DataFrame:
+    """Accounts of which a version starts before an earlier one has ended."""
+    before = Window.partitionBy("account_rk").orderBy("data_actual_date").rowsBetween(Window.unboundedPreceding, -1)
+    overlaps = F.coalesce(F.max("data_actual_end_date").over(before) >= F.col("data_actual_date"), F.lit(False))
+    return versions.select("account_rk", overlaps.alias("_ov")).where("_ov").select("account_rk").distinct()
+
+
 def account_intervals(accounts: DataFrame, lo: date, hi: date) -> DataFrame:
     """Disjoint validity intervals of each account within [lo, hi], each carrying the
     columns of the version chosen on those days (the valid one with the latest start),
@@ -57,14 +72,8 @@ def account_intervals(accounts: DataFrame, lo: date, hi: date) -> DataFrame:
     expanded to days to pick the latest version per day.  One window over the
     versions finds them, so no aggregation runs over account-days.
     """
-    v = accounts.where(
-        (F.col("data_actual_date") <= F.lit(hi)) & (F.col("data_actual_end_date") >= F.lit(lo))
-        & (F.col("data_actual_date") <= F.col("data_actual_end_date"))
-    )
-    before = Window.partitionBy("account_rk").orderBy("data_actual_date").rowsBetween(Window.unboundedPreceding, -1)
-    flagged = v.withColumn("_ov", F.coalesce(F.max("data_actual_end_date").over(before) >= F.col("data_actual_date"),
-                                             F.lit(False)))
-    overlapping = flagged.where("_ov").select("account_rk").distinct()
+    v = versions_touching(accounts, lo, hi)
+    overlapping = overlapping_keys(v)
     plain = v.join(overlapping, "account_rk", "left_anti").select(
         *v.columns,
         F.greatest(F.col("data_actual_date"), F.lit(lo)).alias("valid_from"),

@@ -16,7 +16,16 @@ from saldo.functions.money import currency_class, is_rouble, money, side_sign
 from saldo.functions.validity import valid_closed, valid_open
 from saldo.operators.broadcast import bounded_broadcast
 from saldo.operators.rates import daily_rates, rate_versions_by_day
-from saldo.operators.versions import account_days, account_versions_on, day_spine, latest_per_key, version_days_open
+from saldo.operators.versions import (
+    account_days,
+    account_intervals,
+    account_versions_on,
+    day_spine,
+    latest_per_key,
+    overlapping_keys,
+    version_days_open,
+    versions_touching,
+)
 from saldo.plans.f101 import account_mapping, accounts_in_period
 from saldo.plans.turnover import kept_postings, postings_with_validity
 
@@ -245,15 +254,15 @@ def amount_quantiles(postings: DataFrame, accounts: DataFrame, lo: date, hi: dat
 def active_accounts_per_day(postings: DataFrame, accounts: DataFrame, lo: date, hi: date) -> DataFrame:
     """Kept postings and distinct accounts touched per day.
 
-    The distinct count is exact: (day, account) pairs are de-duplicated
-    map-side before the shuffle, which costs little more than a sketch here.
+    The distinct count is exact: one pass sums postings per day and account,
+    combined map-side, and a second, small one sums those rows per day.
     """
     kept = kept_postings(postings, accounts, lo, hi)
-    counts = kept.groupBy(F.col("oper_date").alias("on_date")).agg(F.count(F.lit(1)).alias("postings"))
-    touched = kept.select(F.col("oper_date").alias("on_date"),
-                          F.explode(F.array("credit_account_rk", "debet_account_rk")).alias("account_rk"))
-    distinct = touched.distinct().groupBy("on_date").agg(F.count(F.lit(1)).alias("accounts"))
-    return counts.join(distinct, "on_date", "left")
+    legs = kept.select(F.col("oper_date").alias("on_date"), F.explode(F.array(
+        F.struct(F.col("credit_account_rk").alias("account_rk"), F.lit(1).alias("n")),
+        F.struct(F.col("debet_account_rk").alias("account_rk"), F.lit(0).alias("n")))).alias("leg"))
+    per_account = legs.groupBy("on_date", "leg.account_rk").agg(F.sum("leg.n").alias("n"))
+    return per_account.groupBy("on_date").agg(F.sum("n").alias("postings"), F.count(F.lit(1)).alias("accounts"))
 
 
 def orphans(postings: DataFrame, accounts: DataFrame, lo: date, hi: date) -> DataFrame:
@@ -316,7 +325,9 @@ def accounts_touching(accounts: DataFrame, lo: date, hi: date) -> DataFrame:
 
 
 def overlapping_accounts(accounts: DataFrame, lo: date, hi: date) -> DataFrame:
-    v = accounts.where((F.col("data_actual_date") <= F.lit(hi)) & (F.col("data_actual_end_date") >= F.lit(lo))).select(
+    """Account-days of [lo, hi] with several valid versions; only accounts whose versions overlap are expanded to days."""
+    touching = versions_touching(accounts, lo, hi)
+    v = touching.join(overlapping_keys(touching), "account_rk", "left_semi").select(
         F.explode(day_spine(F.col("data_actual_date"), F.col("data_actual_end_date"), lo, hi)).alias("on_date"),
         "account_rk", "data_actual_date", "char_type")
     g = v.groupBy("account_rk", "on_date").agg(
@@ -326,15 +337,19 @@ def overlapping_accounts(accounts: DataFrame, lo: date, hi: date) -> DataFrame:
 
 
 def openings_closings(accounts: DataFrame, lo: date, hi: date) -> DataFrame:
-    """Accounts opened (active today, not yesterday) and closed (not tomorrow) per day."""
-    spine = account_days(accounts, lo - timedelta(days=1), hi + timedelta(days=1)).select("account_rk", "on_date")
-    w = Window.partitionBy("account_rk").orderBy("on_date")
-    x = spine.select(
-        "on_date",
-        F.coalesce(F.lag("on_date").over(w) != F.date_sub("on_date", 1), F.lit(True)).alias("o"),
-        F.coalesce(F.lead("on_date").over(w) != F.date_add("on_date", 1), F.lit(True)).alias("c"),
-    ).where(F.col("on_date").between(F.lit(lo), F.lit(hi)))
-    per_day = x.groupBy("on_date").agg(F.count_if("o").alias("opened"), F.count_if("c").alias("closed"))
+    """Accounts opened (active today, not yesterday) and closed (not tomorrow) per day.
+
+    Works on validity intervals: one opens an account when none ends the day before,
+    and closes it when none starts the day after.
+    """
+    spans = account_intervals(accounts, lo - timedelta(days=1), hi + timedelta(days=1))
+    w = Window.partitionBy("account_rk").orderBy("valid_from")
+    opens = F.coalesce(F.lag("valid_to").over(w) != F.date_sub("valid_from", 1), F.lit(True))
+    closes = F.coalesce(F.lead("valid_from").over(w) != F.date_add("valid_to", 1), F.lit(True))
+    edges = spans.select("valid_from", "valid_to", opens.alias("o"), closes.alias("c")).select(F.explode(F.array(
+        F.struct(F.col("valid_from").alias("on_date"), F.col("o"), F.lit(False).alias("c")),
+        F.struct(F.col("valid_to").alias("on_date"), F.lit(False).alias("o"), F.col("c")))).alias("e")).select("e.*")
+    per_day = edges.groupBy("on_date").agg(F.count_if("o").alias("opened"), F.count_if("c").alias("closed"))
     days = _days_frame(accounts.sparkSession, lo, hi)
     return days.join(per_day, "on_date", "left").select(
         "on_date", F.coalesce("opened", F.lit(0)).cast("bigint").alias("opened"),

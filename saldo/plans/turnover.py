@@ -15,97 +15,44 @@ from pyspark.sql import functions as F
 
 from saldo.constants import MONEY
 from saldo.functions.money import money, money_product
-from saldo.operators.broadcast import BROADCAST_ROW_LIMIT, bounded_broadcast, fits_broadcast
+from saldo.operators.broadcast import bounded_broadcast, stored
 from saldo.operators.rates import daily_rates, with_rate
-from saldo.operators.versions import account_intervals, account_versions_on
 
 
 def postings_between(postings: DataFrame, lo: date, hi: date) -> DataFrame:
     return postings.where(F.col("oper_date").between(F.lit(lo), F.lit(hi)))
 
 
-def postings_with_validity(postings: DataFrame, accounts: DataFrame, lo: date, hi: date,
-                           broadcast_rows: int = BROADCAST_ROW_LIMIT,
-                           intervals: DataFrame | None = None) -> DataFrame:
+def _valid_that_day(days: DataFrame, accounts: DataFrame, how: str, account: str = "account_rk") -> DataFrame:
+    """Join rows with an ``on_date`` to the versions of ``account`` that are valid on it."""
+    a = accounts.select(F.col("account_rk").alias("_a"), "data_actual_date", "data_actual_end_date", "currency_rk")
+    return days.join(a, (days[account] == a["_a"]) & (a["data_actual_date"] <= days["on_date"])
+                     & (a["data_actual_end_date"] >= days["on_date"]), how)
+
+
+def postings_with_validity(postings: DataFrame, accounts: DataFrame, lo: date, hi: date) -> DataFrame:
     """Postings of [lo, hi] with, per leg, whether its account has a version valid
-    that day (``credit_valid``, ``debet_valid``) and that version's ``currency_rk``.
+    that day (``credit_valid``, ``debet_valid``).
 
-    Account validity intervals are broadcast when under ``broadcast_rows``.
-    Otherwise versions are looked up for the distinct (day, account) pairs the
-    postings touch (a busy account is looked up once per day) and joined back
-    on (day, account), which spreads a busy account over its days.
+    Versions are looked up once per day and account.  The few pairs without one are
+    stored and joined to the postings, so Spark knows their size and sends them to the
+    postings whenever they fit its broadcast threshold.
     """
     p = postings_between(postings, lo, hi)
-    if intervals is None:
-        intervals = validity_intervals(accounts, lo, hi, broadcast_rows)
-    if fits_broadcast(intervals, broadcast_rows):
-        iv = F.broadcast(intervals)
-        c = iv.select(F.col("account_rk").alias("_ca"), F.col("valid_from").alias("_cf"),
-                      F.col("valid_to").alias("_ct"), F.col("currency_rk").alias("credit_currency_rk"))
-        d = iv.select(F.col("account_rk").alias("_da"), F.col("valid_from").alias("_df"),
-                      F.col("valid_to").alias("_dt"), F.col("currency_rk").alias("debet_currency_rk"))
-        out = (
-            p.join(c, (p["credit_account_rk"] == c["_ca"]) & p["oper_date"].between(c["_cf"], c["_ct"]), "left")
-            .join(d, (p["debet_account_rk"] == d["_da"]) & p["oper_date"].between(d["_df"], d["_dt"]), "left")
-        )
-        extra = ["_cf", "_ct", "_df", "_dt"]
-    else:
-        touched = (
-            p.select(F.col("oper_date").alias("on_date"), F.col("credit_account_rk").alias("account_rk"))
-            .union(p.select(F.col("oper_date").alias("on_date"), F.col("debet_account_rk").alias("account_rk")))
-            .distinct()
-        )
-        found = account_versions_on(touched, accounts).select("on_date", "account_rk", "currency_rk")
-        c = found.select(F.col("on_date").alias("_cd"), F.col("account_rk").alias("_ca"),
-                         F.col("currency_rk").alias("credit_currency_rk"))
-        d = found.select(F.col("on_date").alias("_dd"), F.col("account_rk").alias("_da"),
-                         F.col("currency_rk").alias("debet_currency_rk"))
-        out = (
-            p.join(c, (p["oper_date"] == c["_cd"]) & (p["credit_account_rk"] == c["_ca"]), "left")
-            .join(d, (p["oper_date"] == d["_dd"]) & (p["debet_account_rk"] == d["_da"]), "left")
-        )
-        extra = ["_cd", "_dd"]
-    out = out.withColumn("credit_valid", F.col("_ca").isNotNull()).withColumn("debet_valid", F.col("_da").isNotNull())
-    return out.drop("_ca", "_da", *extra)
-
-
-def validity_intervals(accounts: DataFrame, lo: date, hi: date, broadcast_rows: int) -> DataFrame:
-    """Account validity intervals of [lo, hi]; when they may be broadcast they are read
-    three times (size check, credit leg, debit leg), so they are materialised once
-    in the shared checkpoint folder when one is set."""
-    intervals = account_intervals(accounts, lo, hi)
-    if broadcast_rows <= 0 or not intervals.sparkSession.sparkContext.getCheckpointDir():
-        return intervals
-    return intervals.checkpoint(eager=True)
-
-
-def kept_postings(postings: DataFrame, accounts: DataFrame, lo: date, hi: date,
-                  broadcast_rows: int = BROADCAST_ROW_LIMIT, intervals: DataFrame | None = None) -> DataFrame:
+    touched = p.select(F.col("oper_date").alias("on_date"),
+                       F.explode(F.array("credit_account_rk", "debet_account_rk")).alias("account_rk")).distinct()
+    missing = stored(_valid_that_day(touched, accounts, "left_anti"))
+    out = p
+    for side in ("credit", "debet"):
+        m = missing.select(F.col("on_date").alias("_d"), F.col("account_rk").alias("_m"))
+        out = out.join(m, (F.col("oper_date") == F.col("_d")) & (F.col(f"{side}_account_rk") == F.col("_m")), "left")
+        out = out.withColumn(f"{side}_valid", F.col("_m").isNull()).drop("_d", "_m")
+    return out
+
+
+def kept_postings(postings: DataFrame, accounts: DataFrame, lo: date, hi: date) -> DataFrame:
     """Postings of [lo, hi] where at least one of the two accounts is valid that day."""
-    p = postings_with_validity(postings, accounts, lo, hi, broadcast_rows, intervals)
-    return p.where(F.col("credit_valid") | F.col("debet_valid"))
-
-
-def posting_legs(kept: DataFrame) -> DataFrame:
-    """Split kept postings into legs: (on_date, account_rk, currency_rk, credit_amount, debet_amount)."""
-    zero = F.lit(0).cast(MONEY)
-    legs = F.array(
-        F.struct(
-            F.col("oper_date").alias("on_date"),
-            F.col("credit_account_rk").alias("account_rk"),
-            F.col("credit_currency_rk").alias("currency_rk"),
-            F.coalesce(F.col("credit_amount"), zero).alias("credit_amount"),
-            zero.alias("debet_amount"),
-        ),
-        F.struct(
-            F.col("oper_date").alias("on_date"),
-            F.col("debet_account_rk").alias("account_rk"),
-            F.col("debet_currency_rk").alias("currency_rk"),
-            zero.alias("credit_amount"),
-            F.coalesce(F.col("debet_amount"), zero).alias("debet_amount"),
-        ),
-    )
-    return kept.select(F.explode(legs).alias("leg")).select("leg.*")
+    return postings_with_validity(postings, accounts, lo, hi).where(F.col("credit_valid") | F.col("debet_valid"))
 
 
 TURNOVER_COLUMNS = ["on_date", "account_rk", "credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub"]
@@ -124,6 +71,11 @@ def _all_legs(postings: DataFrame) -> DataFrame:
         "on_date", "l.account_rk", "l.other_rk", "l.credit_amount", "l.debet_amount")
 
 
+def _summed(legs: DataFrame) -> DataFrame:
+    return legs.groupBy("on_date", "account_rk").agg(
+        money(F.sum("credit_amount")).alias("credit_amount"), money(F.sum("debet_amount")).alias("debet_amount"))
+
+
 def turnover_sums(postings: DataFrame, accounts: DataFrame, lo: date, hi: date) -> DataFrame:
     """Exact currency sums per (on_date, account_rk) of the kept postings' legs, with the
     currency of the account's valid version (NULL when it has none).
@@ -132,67 +84,27 @@ def turnover_sums(postings: DataFrame, accounts: DataFrame, lo: date, hi: date)
     is kept; so all legs are summed per account-day first (combined map-side,
     which reduces a busy account to one row per day and task) and versions are
     looked up on those sums.  Only legs on account-days without a valid
-    version need the posting-level test of the other leg's account; that set
-    is small, and is found by a semi-join against the unmatched keys.  The
-    sums are checkpointed to the shared checkpoint folder because two
-    branches read them.
+    version need the posting-level test of the other leg's account; those
+    account-days are few and stored, so that Spark can broadcast them by size.
     """
-    p = postings_between(postings, lo, hi)
-    legs = _all_legs(p)
-    sums = legs.groupBy("on_date", "account_rk").agg(
-        money(F.sum("credit_amount")).alias("credit_amount"), money(F.sum("debet_amount")).alias("debet_amount"))
-    sums = sums.checkpoint(eager=True)
-    a = accounts.select(F.col("account_rk").alias("_a"), "data_actual_date", "data_actual_end_date", "currency_rk")
-    matched = sums.join(
-        a, (sums["account_rk"] == a["_a"]) & (a["data_actual_date"] <= sums["on_date"])
-        & (a["data_actual_end_date"] >= sums["on_date"]), "left")
-    resolved = matched.groupBy("on_date", "account_rk").agg(
+    legs = _all_legs(postings_between(postings, lo, hi))
+    matched = stored(_valid_that_day(_summed(legs), accounts, "left").groupBy("on_date", "account_rk").agg(
         F.first("credit_amount").alias("credit_amount"), F.first("debet_amount").alias("debet_amount"),
-        F.max_by("currency_rk", "data_actual_date").alias("currency_rk"),
-        F.max("_a").isNotNull().alias("_valid"),
-    )
-    valid = resolved.where("_valid").drop("_valid")
-    orphan_keys = resolved.where(~F.col("_valid")).select("on_date", "account_rk")
-    orphan_legs = legs.join(orphan_keys, ["on_date", "account_rk"], "left_semi")
-    kept_orphans = orphan_legs.join(
-        a, (orphan_legs["other_rk"] == a["_a"]) & (a["data_actual_date"] <= orphan_legs["on_date"])
-        & (a["data_actual_end_date"] >= orphan_legs["on_date"]), "left_semi")
-    orphan_sums = kept_orphans.groupBy("on_date", "account_rk").agg(
-        money(F.sum("credit_amount")).alias("credit_amount"), money(F.sum("debet_amount")).alias("debet_amount"),
-    ).withColumn("currency_rk", F.lit(None).cast("bigint"))
-    return valid.select("on_date", "account_rk", "credit_amount", "debet_amount", "currency_rk").unionByName(orphan_sums)
-
-
-def turnover_sums_broadcast(postings: DataFrame, accounts: DataFrame, lo: date, hi: date,
-                            broadcast_rows: int = BROADCAST_ROW_LIMIT,
-                            intervals: DataFrame | None = None) -> DataFrame:
-    """As :func:`turnover_sums`, resolving both legs against broadcast validity intervals.
-
-    Both lookups run map-side, so the only shuffle of posting-sized data is
-    the final, map-side-combined sum per account-day.  Intervals over
-    ``broadcast_rows`` fall back to the per-(day, account) lookup.
-    """
-    kept = kept_postings(postings, accounts, lo, hi, broadcast_rows, intervals)
-    return posting_legs(kept).groupBy("on_date", "account_rk", "currency_rk").agg(
-        money(F.sum("credit_amount")).alias("credit_amount"), money(F.sum("debet_amount")).alias("debet_amount"))
+        F.max_by("currency_rk", "data_actual_date").alias("currency_rk"), F.max("_a").isNotNull().alias("valid")))
+    missing = stored(matched.where("not valid").select("on_date", "account_rk"))
+    orphans = _valid_that_day(legs.join(missing, ["on_date", "account_rk"], "left_semi"), accounts, "left_semi", "other_rk")
+    return matched.where("valid").drop("valid").unionByName(
+        _summed(orphans).withColumn("currency_rk", F.lit(None).cast("bigint")))
 
 
-def turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame, lo: date, hi: date,
-             broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame, lo: date, hi: date) -> DataFrame:
     """Turnover mart rows for every day of [lo, hi]; days without kept postings have none.
 
     Sums are exact; the rouble columns multiply each sum by the day's rate of
     the account's currency (1 when the account or its rate is unknown) and
-    round once to 8 decimals.  When the account validity intervals of the
-    range fit under ``broadcast_rows`` they are broadcast; otherwise legs are
-    summed first and matched to versions by shuffle joins.
+    round once to 8 decimals.
     """
-    intervals = validity_intervals(accounts, lo, hi, broadcast_rows)
-    if fits_broadcast(intervals, broadcast_rows):
-        sums = turnover_sums_broadcast(postings, accounts, lo, hi, broadcast_rows, intervals)
-    else:
-        sums = turnover_sums(postings, accounts, lo, hi)
-    priced = with_rate(sums, bounded_broadcast(daily_rates(rates, lo, hi)))
+    priced = with_rate(turnover_sums(postings, accounts, lo, hi), bounded_broadcast(daily_rates(rates, lo, hi)))
     return priced.select(
         "on_date", "account_rk",
         "credit_amount", money_product(F.col("credit_amount"), F.col("rate")).alias("credit_amount_rub"),

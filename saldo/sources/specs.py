@@ -69,7 +69,7 @@ class FeedSpec:
                 e = F.substring(F.coalesce(e, F.lit("")), 1, 3)
             cols.append(e.cast(t).alias(c))
         if "line_no" in df.columns:
-            cols.append(F.col("line_no").cast("bigint").alias("line_no"))
+            cols.append(F.col("line_no"))
         return df.select(*cols)
 
 

@@ -55,16 +55,16 @@ def seed_balances(wh: Warehouse, feeds: Feeds, day: date = SEED_DAY) -> DataFram
 
 
 def seed_balances_as_written(wh: Warehouse, feeds: Feeds, day: date = SEED_DAY,
-                             table: str = "dm.dm_account_balance_f_as_written") -> DataFrame:
+                             table: str = BALANCE_MART) -> DataFrame:
     """Insert every supplied balance stamped ``day`` without clearing; a repeated key fails the job."""
     rows = opening_balance_as_written(feeds.balances, feeds.rates, day)
-    tmp = wh.scratch("seed")
-    rows.write.parquet(tmp)  # evaluating the plan raises on a key repeated inside the batch
-    staged = wh.spark.read.parquet(tmp)
-    clash = staged.join(_between(wh.read(table), day, day), ["on_date", "account_rk"], "left_semi")
-    if clash.limit(1).count():
-        raise ValueError(f"(on_date, account_rk) already present in {table} for {day}")
-    wh.append(staged, table)
+    with wh.scratch("seed") as tmp:
+        rows.write.parquet(tmp)  # evaluating the plan raises on a key repeated inside the batch
+        staged = wh.spark.read.parquet(tmp)
+        clash = staged.join(_between(wh.read(table), day, day), ["on_date", "account_rk"], "left_semi")
+        if not clash.isEmpty():
+            raise ValueError(f"(on_date, account_rk) already present in {table} for {day}")
+        wh.append(staged, table)
     return _between(wh.read(table), day, day)
 
 
@@ -116,11 +116,6 @@ def fill_f101_many(wh: Warehouse, feeds: Feeds, report_days, table: str = F101_M
     return wh.read(table).where(keys)
 
 
-def stored_days(wh: Warehouse, table: str, lo: date, hi: date) -> set[date]:
-    """Days of [lo, hi] whose slice is in ``table`` (a bounded, per-day listing)."""
-    return {r[0] for r in _between(wh.read(table), lo, hi).select("on_date").distinct().collect()}
-
-
 def completed_days(wh: Warehouse, process: str, lo: date, hi: date) -> set[date]:
     """Days of [lo, hi] for which ``process`` logged END after its last START."""
     log = wh.read("logs.process_log").where(F.col("process_name") == F.lit(process))

@@ -9,6 +9,8 @@ out empty is cleared by overwriting its partition with an empty frame.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from functools import reduce
 
@@ -46,8 +48,18 @@ class Warehouse:
         schema, name = table.lower().split(".")
         return f"{self.root}/{schema}/{name}"
 
-    def scratch(self, what: str) -> str:
-        return f"{self.root}/_work/{what}-{uuid.uuid4().hex[:12]}"
+    @contextmanager
+    def scratch(self, what: str) -> Iterator[str]:
+        """A new folder for rows on their way into a table.
+
+        It is removed once they are published; after a failure it stays, as it may
+        hold the only whole copy.
+        """
+        path = f"{self.root}/_work/{what}-{uuid.uuid4().hex}"
+        yield path
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(conf).delete(folder, True)
 
     def read(self, table: str) -> DataFrame:
         """The table, or an empty frame of its schema when nothing was written yet."""
@@ -72,9 +84,10 @@ class Warehouse:
         cols, parts = TABLES[table]
         out = df.select(*cols)
         if staged:
-            tmp = self.scratch("stage")
-            out.write.mode("overwrite").parquet(tmp)
-            out = self.spark.read.parquet(tmp).select(*cols)
+            with self.scratch("stage") as tmp:
+                out.write.parquet(tmp)
+                self.overwrite(self.spark.read.parquet(tmp), table, staged=False)
+            return
         if parts:
             out = out.hint("rebalance", *parts)
         w = out.write.mode("overwrite").option("partitionOverwriteMode", "static")

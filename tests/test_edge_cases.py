@@ -45,16 +45,25 @@ def test_posting_kept_when_one_account_valid(spark):
     assert _t(turnover(p, acc, _rates(spark), D1, D1)) == [(D1, 1, 2.0, 20.0, 0.0, 0.0), (D1, 9, 0.0, 0.0, 3.0, 3.0)]
 
 
-def test_broadcast_and_shuffle_plans_agree(spark):
+def test_overlapping_versions_and_orphan_legs(spark):
     acc = _acc(spark, [(D1, D2, 1, "30114840000000000001", "А", 2, "840"),
                        (D2, date(2050, 12, 31), 1, "30114840000000000001", "П", 1, "810"),
                        (D1, date(2050, 12, 31), 2, "40702810000000000002", "П", 1, "810")])
-    p = spark.createDataFrame([(d, c, e, D("1.5"), D("2.25")) for d in (D1, D2, D3) for c, e in ((1, 2), (2, 7), (7, 8))],
-                              POST)
-    a = _t(turnover(p, acc, _rates(spark), D1, D3))
-    b = _t(turnover(p, acc, _rates(spark), D1, D3, broadcast_rows=0))
-    assert a == b
-    assert (D2, 1, 1.5, 1.5, 0.0, 0.0) in a  # overlapping versions: the later-starting (rouble) one is used
+    p = spark.createDataFrame([(d, c, e, D("1.5"), D("2.25")) for d in (D1, D2) for c, e in ((1, 2), (2, 7), (7, 8))], POST)
+    # On the second day the later-starting (rouble) version is used; the posting between 7 and 8 is dropped.
+    assert _t(turnover(p, acc, _rates(spark), D1, D3)) == [
+        (d, *row) for d, roubles in ((D1, 15.0), (D2, 1.5))
+        for row in ((1, 1.5, roubles, 0.0, 0.0), (2, 1.5, 1.5, 2.25, 2.25), (7, 0.0, 0.0, 2.25, 2.25))]
+
+
+def test_busy_account_reaches_the_versions_as_one_row_a_day(spark):
+    acc = _acc(spark, [(D1, date(2050, 12, 31), 1, "40702810000000000001", "П", 1, "810")])
+    p = spark.range(20_000).select(F.lit(D1).alias("oper_date"), F.lit(1).cast("long").alias("credit_account_rk"),
+                                   (F.col("id") % 50 + 100).alias("debet_account_rk"),
+                                   F.lit(D("1")).cast("decimal(23,8)").alias("credit_amount"),
+                                   F.lit(D("2")).cast("decimal(23,8)").alias("debet_amount"))
+    got = _t(turnover(p, acc, _rates(spark), D1, D1))
+    assert got == [(D1, 1, 20000.0, 20000.0, 0.0, 0.0)] + [(D1, a, 0.0, 0.0, 800.0, 800.0) for a in range(100, 150)]
 
 
 def _bal(spark, acc, turn, seed_rows):
@@ -110,10 +119,9 @@ def test_report_period_is_not_snapped_to_months():
 def test_turnover_plan_has_no_cartesian_or_python(spark):
     acc = _acc(spark, [(D1, date(2050, 12, 31), 1, "40702810000000000001", "П", 1, "810")])
     p = spark.createDataFrame([(D1, 1, 2, D("1"), D("1"))], POST)
-    for rows in (2_000_000, 0):
-        plan = turnover(p, acc, _rates(spark), D1, D3, broadcast_rows=rows)._jdf.queryExecution().executedPlan().toString()
-        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
-            assert bad not in plan
+    plan = turnover(p, acc, _rates(spark), D1, D3)._jdf.queryExecution().executedPlan().toString()
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert bad not in plan
 
 
 def test_create_warehouse_makes_typed_empty_tables(spark, tmp_path):

@@ -96,3 +96,32 @@ def test_chain_stops_at_first_failure_and_resumes(wh, tmp_path):
     assert second[0] == ("load_DS.FT_POSTING_F", "start", 0)
     assert second[1] == ("load_DS.FT_POSTING_F", "success", 1)
     assert second[-1] == ("load_DS.MD_ACCOUNT_D", "failure", 0)
+
+
+def test_omitted_column_keeps_its_stored_value(wh, tmp_path):
+    load_feed_file(wh, _write(str(tmp_path / "1.csv"), "ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT\n31.12.2017;1;50;7\n"), "balance_feed")
+    load_feed_file(wh, _write(str(tmp_path / "2.csv"), "ON_DATE;ACCOUNT_RK;BALANCE_OUT\n31.12.2017;1;8\n31.12.2017;2;9\n"), "balance_feed")
+    rows = {r["account_rk"]: (r["currency_rk"], r["balance_out"]) for r in wh.read("ds.ft_balance_f").collect()}
+    assert rows == {1: (50, Decimal("8")), 2: (None, Decimal("9"))}
+    assert not os.listdir(tmp_path / "wh" / "_work")
+
+
+def test_later_file_wins_without_line_numbers(wh, tmp_path):
+    # The later file is the larger one, which Spark reads first.
+    _write(str(tmp_path / "in" / "a.csv"), "ON_DATE;ACCOUNT_RK;BALANCE_OUT\n31.12.2017;1;1\n")
+    _write(str(tmp_path / "in" / "b.csv"), "ON_DATE;ACCOUNT_RK;BALANCE_OUT\n31.12.2017;1;2\n31.12.2017;1;3\n31.12.2017;2;4\n")
+    load_feed_file(wh, str(tmp_path / "in"), "balance_feed")
+    assert {r["account_rk"]: int(r["balance_out"]) for r in wh.read("ds.ft_balance_f").collect()} == {1: 3, 2: 4}
+
+
+def test_missing_file_is_logged_and_stops_the_chain(wh, tmp_path):
+    assert _audit(load_chain(wh, {"balance_feed": str(tmp_path / "none.csv")})) == [
+        ("load_DS.FT_BALANCE_F", "start", 0), ("load_DS.FT_BALANCE_F", "failure", 0)]
+
+
+def test_rate_and_ledger_feeds(wh, tmp_path):
+    load_feed_file(wh, _write(str(tmp_path / "r.csv"), "DATA_ACTUAL_DATE;CURRENCY_RK;REDUCED_COURCE;CODE_ISO_NUM\n2018-01-01;2;57.6002;840\n"), "rate_feed")
+    load_feed_file(wh, _write(str(tmp_path / "l.csv"), "LEDGER_ACCOUNT;START_DATE;CHAPTER\n30102;2008-01-01;А\n"), "ledger_feed")
+    assert [(r["currency_rk"], r["reduced_cource"], r["code_iso_num"]) for r in wh.read("ds.md_exchange_rate_d").collect()] == [
+        (2, Decimal("57.60020000"), "840")]
+    assert [(r["ledger_account"], r["chapter"], r["end_date"]) for r in wh.read("ds.md_ledger_account_s").collect()] == [(30102, "А", None)]

@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from saldo import entrypoints as E
@@ -55,3 +56,15 @@ def test_export_audit_against_sql(spark, tmp_path):
     d = data_dir("sf0.001")
     got = E.export_f101_csv(spark, d, warehouse=Warehouse(spark, str(tmp_path / "wh")))
     assert_same_rows(got, duck(d), EXPORT_F101_CSV_SQL)
+
+
+def test_omitted_measures_are_zero_and_unknown_columns_fail(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    # One made-up report line without most of its measures.
+    line = spark.createDataFrame([("a.csv", "2018-01-01", "2018-01-31", "30102", "А", "5")],
+                                 "file_name string, from_date string, to_date string, ledger_account string, characteristic string, "
+                                 "turn_deb_rub string")
+    row = import_report_rows(wh, line).first()
+    assert (row["turn_deb_rub"], row["balance_in_rub"], row["chapter"]) == (5, 0, None)
+    with pytest.raises(ValueError, match="surprise"):
+        import_report_rows(wh, line.withColumn("surprise", F.lit("x")))
