@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 from saldo.constants import JANUARY, QUARTER, QUARTER_REPORT_DAYS, REPORT_DAY, SEED_DAY
 from saldo.functions.dates import report_period
 from saldo.plans import analytics as A
+from saldo.plans import reconciliation as C
 from saldo.plans.as_written import turnover_as_written as turnover_as_written_plan
 from saldo.plans.balances import balances_between, opening_balance
 from saldo.plans.diffs import measure_diff
@@ -28,6 +29,7 @@ from saldo.session import apply_ledger_conf
 from saldo.sources import feeds as feed_rules
 from saldo.sources.feeds import Feeds
 from saldo.warehouse import jobs
+from saldo.warehouse.loads import StoredFeeds, load_usable_rows
 from saldo.warehouse.report_files import export_report, import_report_rows, read_report_rows
 from saldo.warehouse.store import Warehouse
 
@@ -168,12 +170,23 @@ def fill_f101_report(spark, feed_dir, report_day: date = REPORT_DAY, warehouse=N
 def fill_f101_range(spark, feed_dir, report_days=QUARTER_REPORT_DAYS, warehouse=None):
     """Form 101 for several report dates on marts filled once for the whole span."""
     f, wh = _setup(spark, feed_dir, warehouse)
+    return _close_periods(wh, f, report_days)
+
+
+def _close_periods(wh, f, report_days):
     periods = [report_period(r) for r in report_days]
     lo, hi = min(p[0] for p in periods), max(p[1] for p in periods)
     _balances_from_seed(wh, f, lo, hi)
     return jobs.fill_f101_many(wh, f, report_days)
 
 
+def load_and_close_quarter(spark, feed_dir, report_days=QUARTER_REPORT_DAYS, warehouse=None):
+    """Load the usable rows of all feeds, set the others aside, and fill marts and reports from the loaded tables."""
+    f, wh = _setup(spark, feed_dir, warehouse)
+    load_usable_rows(wh, f)
+    return _close_periods(wh, StoredFeeds(wh), report_days)
+
+
 def month_close(spark, feed_dir, report_day: date = date(2018, 3, 1), warehouse=None):
     """Close the month before ``report_day``: seed, turnover, balances, Form 101 and its CSV export."""
     f, wh = _setup(spark, feed_dir, warehouse)
@@ -412,9 +425,42 @@ def unmapped_ledger_accounts(spark, feed_dir, lo: date = JANUARY[0], hi: date =
     return A.unmapped_prefixes(A.ledger_mapping(f.accounts, f.ledger, lo, hi))
 
 
-
-
 def ledger_daily_turnover(spark, feed_dir, lo: date = JANUARY[0], hi: date = JANUARY[1]):
     """Daily rouble turnover per chapter, ledger account and side."""
     f = _feeds(spark, feed_dir)
     return A.ledger_turnover_by_day(f.accounts, f.ledger, turnover(f.postings, f.accounts, f.rates, lo, hi), lo, hi)
+
+
+# ------------------------------------------------------------ reconciliation
+
+def account_reactivations(spark, feed_dir, lo: date = QUARTER[0], hi: date = QUARTER[1]):
+    """Accounts closed and reopened later, with the gap and the balances around it."""
+    f = _feeds(spark, feed_dir)
+    t, seed, b = _standard_marts(f, lo, hi)
+    return C.reactivations(f.accounts, seed.unionByName(b))
+
+
+def f101_continuity_check(spark, feed_dir, report_days=QUARTER_REPORT_DAYS, warehouse=None):
+    """Form 101 lines that do not open with the closing balance of the month before."""
+    return C.report_continuity(fill_f101_range(spark, feed_dir, report_days, warehouse))
+
+
+def ledger_correspondence(spark, feed_dir, lo: date = QUARTER[0], hi: date = QUARTER[1]):
+    """Monthly rouble sums between debited and credited ledger accounts."""
+    f = _feeds(spark, feed_dir)
+    return C.correspondence(f.postings, f.accounts, f.rates, lo, hi)
+
+
+def supplied_balance_check(spark, feed_dir, lo: date = QUARTER[0], hi: date = QUARTER[1]):
+    """Supplied balances of [lo, hi] against those computed from postings."""
+    f = _feeds(spark, feed_dir)
+    t, seed, b = _standard_marts(f, lo, hi)
+    return C.supplied_against_computed(f.balances, b, lo, hi)
+
+
+def revalue_foreign_balances(spark, feed_dir, report_days=QUARTER_REPORT_DAYS):
+    """Month-end balances in foreign currency at that day's rate."""
+    f = _feeds(spark, feed_dir)
+    ends = [report_period(r)[1] for r in report_days]
+    t, seed, b = _standard_marts(f, QUARTER[0], max(ends))
+    return C.revaluation(f.accounts, b, f.rates, ends)

@@ -5,7 +5,7 @@ clean-feed and mart expressions of :mod:`saldo.sources.feeds_sql` and
 :mod:`saldo.plans.marts_sql`.
 """
 
-from saldo.plans.marts_sql import balance_ctes, f101_ctes, seed_ctes, turnover_ctes
+from saldo.plans.marts_sql import balance_ctes, f101_ctes, rate_on, seed_ctes, turnover_ctes
 from saldo.sources.feeds_sql import with_clean
 
 JAN = ("2018-01-01", "2018-01-31")
@@ -310,3 +310,73 @@ SELECT x.on_date,
        CAST(sum(x.debet_amount_rub) AS DECIMAL(23,8)) AS debet_amount_rub,
        CAST(sum(x.credit_amount_rub) AS DECIMAL(23,8)) AS credit_amount_rub
 FROM x GROUP BY ALL""")
+
+ACCOUNT_REACTIVATIONS_SQL = with_clean(turnover_ctes(*Q1) + "," + seed_ctes() + "," + balance_ctes(*Q1) + """,
+allb AS (SELECT * FROM seed UNION ALL SELECT * FROM balances),
+sound AS (SELECT * FROM clean_account_feed WHERE data_actual_date <= data_actual_end_date),
+gaps AS (
+    SELECT DISTINCT s.account_rk, s.data_actual_end_date AS closed_on,
+           (SELECT min(n.data_actual_date) FROM sound n
+            WHERE n.account_rk = s.account_rk AND n.data_actual_date > s.data_actual_end_date) AS reopened_on
+    FROM sound s WHERE NOT EXISTS (SELECT 1 FROM sound o WHERE o.account_rk = s.account_rk
+        AND o.data_actual_date <= s.data_actual_end_date + 1 AND o.data_actual_end_date > s.data_actual_end_date)
+)
+SELECT g.account_rk, closed_on, reopened_on, CAST(reopened_on - closed_on - 1 AS BIGINT) AS gap_days,
+       b.balance_out AS balance_before, b.balance_out_rub AS balance_before_rub,
+       a.balance_out AS balance_after, a.balance_out_rub AS balance_after_rub
+FROM gaps g LEFT JOIN allb b ON b.account_rk = g.account_rk AND b.on_date = g.closed_on
+LEFT JOIN allb a ON a.account_rk = g.account_rk AND a.on_date = g.reopened_on
+WHERE reopened_on IS NOT NULL""")
+
+F101_CONTINUITY_CHECK_SQL = with_clean(_f101_quarter() + """,
+pairs AS (
+    SELECT m.d AS from_date, l.chapter, l.ledger_account, l.characteristic,
+      coalesce((SELECT sum(p.balance_out_total) FROM report p WHERE p.to_date = m.d - 1 AND p.chapter IS NOT DISTINCT FROM l.chapter
+        AND p.ledger_account IS NOT DISTINCT FROM l.ledger_account AND p.characteristic IS NOT DISTINCT FROM l.characteristic), 0) AS o,
+      coalesce((SELECT sum(p.balance_in_total) FROM report p WHERE p.from_date = m.d AND p.chapter IS NOT DISTINCT FROM l.chapter
+        AND p.ledger_account IS NOT DISTINCT FROM l.ledger_account AND p.characteristic IS NOT DISTINCT FROM l.characteristic), 0) AS i
+    FROM (VALUES (DATE '2018-02-01'), (DATE '2018-03-01')) m(d),
+         (SELECT DISTINCT chapter, ledger_account, characteristic FROM report) l
+)
+SELECT from_date, chapter, ledger_account, characteristic, CAST(o AS DECIMAL(23,8)) AS previous_out,
+       CAST(i AS DECIMAL(23,8)) AS balance_in, CAST(i - o AS DECIMAL(23,8)) AS difference
+FROM pairs WHERE i <> o""")
+
+
+def _version(column: str, account: str) -> str:
+    return f"""(SELECT {column} FROM clean_account_feed a WHERE a.account_rk = {account} AND a.data_actual_date <= k.oper_date
+        AND a.data_actual_end_date >= k.oper_date ORDER BY a.data_actual_date DESC LIMIT 1)"""
+
+
+LEDGER_CORRESPONDENCE_SQL = with_clean(turnover_ctes(*Q1) + f""",
+sides AS (
+    SELECT k.*, {_version("substr(a.account_number, 1, 5)", "k.debet_account_rk")} AS dl,
+           {_version("substr(a.account_number, 1, 5)", "k.credit_account_rk")} AS cl,
+           {_version("a.currency_rk", "k.debet_account_rk")} AS dc, {_version("a.currency_rk", "k.credit_account_rk")} AS cc
+    FROM kept k
+),
+priced AS (
+    SELECT s.*, CAST({rate_on("s.dc", "s.oper_date")} AS DECIMAL(14,8)) AS dr, CAST({rate_on("s.cc", "s.oper_date")} AS DECIMAL(14,8)) AS cr
+    FROM sides s
+)
+SELECT CAST(date_trunc('month', oper_date) AS DATE) AS month, dl AS debit_ledger, cl AS credit_ledger, count(*) AS postings,
+       CAST(sum(coalesce(debet_amount, 0) * dr) AS DECIMAL(23,8)) AS debit_rub,
+       CAST(sum(coalesce(credit_amount, 0) * cr) AS DECIMAL(23,8)) AS credit_rub
+FROM priced GROUP BY ALL""")
+
+SUPPLIED_BALANCE_CHECK_SQL = with_clean(turnover_ctes(*Q1) + "," + seed_ctes() + "," + balance_ctes(*Q1) + """
+SELECT s.on_date, s.account_rk, s.balance_out AS supplied_balance, b.balance_out AS computed_balance,
+       CAST(s.balance_out - b.balance_out AS DECIMAL(23,8)) AS difference
+FROM clean_balance_feed s LEFT JOIN balances b ON b.on_date = s.on_date AND b.account_rk = s.account_rk
+WHERE s.on_date BETWEEN DATE '2018-01-01' AND DATE '2018-03-31'""")
+
+REVALUE_FOREIGN_BALANCES_SQL = with_clean(
+    turnover_ctes(*Q1) + "," + seed_ctes() + "," + balance_ctes(*Q1) + "," + _chosen_account_days(*Q1) + f""",
+held AS (
+    SELECT b.*, c.currency_rk, CAST({rate_on("c.currency_rk", "b.on_date")} AS DECIMAL(14,8)) AS rate
+    FROM balances b JOIN chosen_days c ON c.on_date = b.on_date AND c.account_rk = b.account_rk
+    WHERE b.on_date IN (DATE '2018-01-31', DATE '2018-02-28', DATE '2018-03-31') AND c.currency_code NOT IN ('810', '643')
+)
+SELECT on_date, account_rk, currency_rk, balance_out, rate, CAST(balance_out * rate AS DECIMAL(23,8)) AS revalued_rub,
+       balance_out_rub AS carried_rub, CAST(CAST(balance_out * rate AS DECIMAL(23,8)) - balance_out_rub AS DECIMAL(23,8)) AS difference
+FROM held""")

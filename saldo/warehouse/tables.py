@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql.types import StructType
 
 from saldo.plans.f101 import MEASURES
-from saldo.sources.specs import LOAD_ORDER
+from saldo.sources.specs import LOAD_ORDER, POSTING
 
 
 def _ddl(cols: dict[str, str]) -> str:
@@ -28,6 +28,7 @@ FEED_QUARANTINE = {"feed": "string", "line_no": "bigint", "column_name": "string
 # table -> (columns, partition columns)
 TABLES: dict[str, tuple[dict[str, str], list[str]]] = {
     **{s.table: (dict(s.columns), []) for s in LOAD_ORDER},
+    POSTING.table: (dict(POSTING.columns), ["oper_date"]),
     "dm.dm_account_turnover_f": (TURNOVER, ["on_date"]),
     "dm.dm_account_balance_f": (BALANCE, ["on_date"]),
     "dm.dm_f101_round_f": (F101, ["from_date", "to_date"]),

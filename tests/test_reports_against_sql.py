@@ -35,6 +35,10 @@ CASES = [
     ("account_daily_statement", R.ACCOUNT_DAILY_STATEMENT_SQL),
     ("balance_as_of_date", R.BALANCE_AS_OF_DATE_SQL),
     ("ledger_daily_turnover", R.LEDGER_DAILY_TURNOVER_SQL),
+    ("account_reactivations", R.ACCOUNT_REACTIVATIONS_SQL),
+    ("ledger_correspondence", R.LEDGER_CORRESPONDENCE_SQL),
+    ("supplied_balance_check", R.SUPPLIED_BALANCE_CHECK_SQL),
+    ("revalue_foreign_balances", R.REVALUE_FOREIGN_BALANCES_SQL),
 ]
 
 JOB_CASES = [
@@ -42,6 +46,8 @@ JOB_CASES = [
     ("fill_balance_day", marts_sql.FILL_BALANCE_DAY_SQL),
     ("fill_f101_range", R.FILL_F101_RANGE_SQL),
     ("f101_side_totals", R.F101_SIDE_TOTALS_SQL),
+    ("f101_continuity_check", R.F101_CONTINUITY_CHECK_SQL),
+    ("load_and_close_quarter", R.FILL_F101_RANGE_SQL),
     ("month_close", R.MONTH_CLOSE_SQL),
     ("f101_csv_round_trip", marts_sql.FILL_F101_REPORT_SQL),
 ]
