@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from saldo.constants import SEED_DAY
 from saldo.functions.dates import days_between, report_period
+from saldo.operators.broadcast import stored
+from saldo.operators.rates import daily_rates
 from saldo.plans.as_written import turnover_as_written
 from saldo.plans.balances import balances_between, opening_balance, opening_balance_as_written
 from saldo.plans.f101 import f101_as_written, f101_period, f101_periods
@@ -147,3 +149,25 @@ def restate(wh: Warehouse, feeds: Feeds, from_day: date, hi: date) -> DataFrame:
     """Recompute turnover and balances from ``from_day`` to ``hi`` after late postings."""
     fill_turnover(wh, feeds, from_day, hi)
     return fill_balances(wh, feeds, from_day, hi)
+
+
+def restate_rates(wh: Warehouse, feeds: Feeds, old_rates: DataFrame, lo: date, hi: date) -> DataFrame:
+    """Restate the marts of [lo, hi] and the opening balance of ``lo - 1`` after a correction of rates.
+
+    Work starts at the first day on which a rate differs from ``old_rates``.  Returns the
+    balances that changed: (on_date, account_rk, old_balance_rub, new_balance_rub, difference).
+    """
+    seed_day = lo - timedelta(days=1)
+    old, new = (daily_rates(r, seed_day, hi).select("on_date", "currency_rk", F.coalesce("reduced_cource", F.lit(1)).alias(c))
+                for r, c in ((old_rates, "old"), (feeds.rates, "new")))
+    changed = old.join(new, ["on_date", "currency_rk"], "full").where(F.coalesce("old", F.lit(1)) != F.coalesce("new", F.lit(1)))
+    first = changed.agg(F.min("on_date")).first()[0]
+    before = stored(_between(wh.read(BALANCE_MART), first or hi, hi))
+    if first == seed_day:
+        seed_balances(wh, feeds, seed_day)
+    if first:
+        restate(wh, feeds, max(first, lo), hi)
+    after = _between(wh.read(BALANCE_MART), first or hi, hi)
+    both = before.select("on_date", "account_rk", F.col("balance_out_rub").alias("old_balance_rub")).join(
+        after.select("on_date", "account_rk", F.col("balance_out_rub").alias("new_balance_rub")), ["on_date", "account_rk"])
+    return both.withColumn("difference", (F.col("new_balance_rub") - F.col("old_balance_rub")).cast("decimal(23,8)")).where("difference != 0")
