@@ -7,6 +7,11 @@ each starting at another place of the signature.  Texts that agree on the first
 ``REACH`` texts before them.  In a crowded region these are the texts with the
 longest common prefix, so the depth at which texts meet adapts to the region.
 Candidates are confirmed on their full shingle sets, and links are joined to groups.
+
+Texts of regions with more than ``REACH`` texts also meet by their rarest shingles: two
+sets can only be similar enough if they share one of those (Xiao et al., "Efficient
+Similarity Joins for Near Duplicate Detection", 2008).  This finds all links between
+the groups so far, however large a family of texts from one template is.
 """
 
 from __future__ import annotations
@@ -29,6 +34,10 @@ REACH = 512
 #: smallest ids and the likeliest one are, which joins a crowd of copies at a few hubs.  The
 #: texts of a crowd then meet again with their full sets, to find links between its groups.
 PARTNERS, HUBS = 8, 2
+#: Texts that tell which shingles are common, and shingles kept of them.  They only order the shingles: any order finds all links.
+SAMPLE, COMMON = 50_000, 1 << 20
+#: Texts with the same rare shingle that one key of the join holds.
+HOLDERS = 1024
 
 _FACTORS = np.random.Generator(np.random.PCG64(80)).integers(1, 2**31, (VALUES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -61,7 +70,8 @@ def _windows(batches, columns: tuple[str, ...]):
     """Slices of a region: the columns and the index of the first text that is new to the window.
 
     Rows come sorted by (region, rolled signature).  Each text is new once and sees the ``REACH`` texts
-    before it and those after it in its slice.
+    before it and those after it in its slice.  A slice with ``REACH`` texts before the new ones is of a
+    larger region; each text of such a region is in one of these.
     """
     held = None
     for batch in batches:
@@ -71,9 +81,12 @@ def _windows(batches, columns: tuple[str, ...]):
         region = rows[0]
         starts = np.append(np.flatnonzero(np.append(True, region[1:] != region[:-1])), len(region))
         for lo, hi in zip(starts[:-1], starts[1:], strict=True):
-            for at in range(max(lo, new), hi, REACH) if hi - lo > 1 and hi > new else ():
+            at = max(lo, new)
+            while at < hi and hi - lo > 1:
                 back = max(lo, at - REACH)
-                yield [x[back : min(hi, at + REACH)] for x in rows[1:]], at - back
+                to = min(hi, lo + REACH if at < lo + REACH else at + REACH)
+                yield [x[back:to] for x in rows[1:]], at - back
+                at = to
         keep = max(starts[-2], len(region) - REACH)
         held = [x[keep:] for x in rows]
 
@@ -92,10 +105,15 @@ def _batched(pairs, most: int = 100_000):
 
 
 def _candidates(batches, least: float):
-    """Pairs of ids whose signatures are alike; of a crowd some pairs, and each of its texts with itself."""
+    """Pairs of ids whose signatures are alike; of a crowd some pairs.
+
+    Each text of a crowd or of a region larger than the window comes with itself, too.
+    """
     # An estimate this low comes from a pair over the limit with a probability of about 1e-5.
     enough = VALUES * (least - 4.3 * (least * (1 - least) / VALUES) ** 0.5)
     for (ids, n, signs), new in _windows(batches, ("id", "n", "sign")):
+        if new == REACH:
+            yield ids, ids
         signs = np.frombuffer(b"".join(signs), ">u2").reshape(-1, VALUES)
         alike = np.zeros((len(signs) - new, len(signs)), np.int16)
         for v in range(VALUES):
@@ -161,6 +179,54 @@ def _confirmed(batches, least: int):
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _confirm(pairs: DataFrame, bodies: DataFrame, least: int) -> DataFrame:
+    both = pairs.join(bodies.toDF("a", "x"), "a").join(bodies.toDF("b", "y"), "b")
+    return both.mapInArrow(lambda b: _confirmed(b, least), "a long, b long").checkpoint()
+
+
+def _tokens(batches):
+    for batch in batches:
+        for column in batch.column("shingles"):
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(column.as_buffer(), np.int64))], ["token"])
+
+
+def _rarest(batches, least: int, common: np.ndarray, often: np.ndarray):
+    """The rarest shingles of each set, of which it shares one with every set that is similar enough."""
+    for batch in batches:
+        tokens = []
+        for column in batch.column("shingles"):
+            found = np.frombuffer(column.as_buffer(), np.int64)
+            at = np.minimum(np.searchsorted(common, found), len(common) - 1)
+            order = np.lexsort((found, np.where(common[at] == found, often[at], 0)))
+            tokens.append(found[order[: len(found) + 1 + -least * len(found) // 100]])
+        size = np.array([len(s.as_buffer()) // 8 for s in batch.column("shingles")], np.int64)
+        lengths = [len(t) for t in tokens]
+        row = np.repeat(np.arange(len(tokens)), lengths)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([np.zeros(0, np.int64), *tokens])), batch.column("id").take(pa.array(row)), batch.column("group").take(pa.array(row)),
+             pa.array(size[row]), pa.array(np.concatenate([np.zeros(0, np.int64), *map(np.arange, lengths)]))], ["token", "id", "group", "n", "place"])
+
+
+def _rare_pairs(texts: DataFrame, least: int) -> DataFrame:
+    """All pairs of texts (id, group, shingles) of different groups that may be similar enough."""
+    every = max(1, texts.count() // SAMPLE)
+    sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select("shingles").mapInArrow(_tokens, "token long")
+    known = sample.groupBy("token").count().where("count > 1").orderBy(F.desc("count"), "token").limit(COMMON).toArrow().sort_by("token")
+    common, often = (np.append(known.column(c).to_numpy(), last) for c, last in (("token", np.iinfo(np.int64).max), ("count", 0)))
+    tokens = texts.mapInArrow(lambda b: _rarest(b, least, common, often), "token long, id long, group long, n long, place long")
+    shared = tokens.groupBy("token").agg(F.ceil(F.count("*") / HOLDERS).alias("parts"), F.min("group").alias("low"), F.max("group").alias("high"))
+    tokens = tokens.join(shared.where("low < high").select("token", "parts"), "token").checkpoint()
+    # The texts of a common token are dealt out to parts, and each part meets all of them.
+    one = tokens.select("token", F.pmod(F.xxhash64("id"), "parts").alias("part"), *(F.col(c).alias(f"{c}_a") for c in ("id", "group", "n", "place")))
+    two = tokens.select("token", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+                        *(F.col(c).alias(f"{c}_b") for c in ("id", "group", "n", "place")))
+    # Both sets need so many shingles from the first shared one on.
+    need = F.ceil((F.col("n_a") + F.col("n_b")) * least / (100 + least))
+    near = (F.col("place_a") + need <= F.col("n_a")) & (F.col("place_b") + need <= F.col("n_b"))
+    pairs = one.join(two, ["token", "part"]).where((F.col("id_a") < F.col("id_b")) & (F.col("group_a") != F.col("group_b")) & near)
+    return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+
+
 def _forest(sets: DataFrame, more: DataFrame | None = None) -> DataFrame:
     """Each set once per order, sorted by its signature as the order reads it, with the columns of ``more``."""
     step = 2 * DEPTH
@@ -172,6 +238,10 @@ def _forest(sets: DataFrame, more: DataFrame | None = None) -> DataFrame:
     return trees.repartition("region").sortWithinPartitions("region", "turned", "id").drop("turned")
 
 
+def _grouped(bodies: DataFrame, groups: DataFrame) -> DataFrame:
+    return bodies.join(groups.toDF("id", "group"), "id", "left").select("id", "shingles", F.coalesce("group", "id").alias("group"))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, least: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``least`` percent or more.
 
@@ -190,14 +260,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, least: int = 80, key: str =
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     bodies = texts.join(wanted, "id", "left_semi").mapInArrow(lambda b: _sets(b, size), "id long, shingles binary").checkpoint()
-    both = pairs.where("a != b").join(bodies.toDF("a", "x"), "a").join(bodies.toDF("b", "y"), "b")
-    links = both.mapInArrow(lambda b: _confirmed(b, least), "a long, b long").checkpoint()
+    links = _confirm(pairs.where("a != b"), bodies, least)
     groups = connected_components(links)
     crowd = pairs.where("a = b").select(F.col("a").alias("first"))
-    trees = _forest(sets.join(crowd, "first"), bodies.join(groups.toDF("id", "group"), "id", "left").select(
-        "id", "shingles", F.coalesce("group", "id").alias("group")))
-    more = trees.mapInArrow(lambda b: _batched(_crowd_links(b, least)), "a long, b long").checkpoint()
-    groups = connected_components(links.unionAll(more)).toDF("first", "group")
+    trees = _forest(sets.join(crowd, "first"), _grouped(bodies, groups))
+    links = links.unionAll(trees.mapInArrow(lambda b: _batched(_crowd_links(b, least)), "a long, b long").checkpoint())
+    crowded = _grouped(bodies.join(crowd.toDF("id"), "id", "left_semi"), connected_components(links)).checkpoint()
+    links = links.unionAll(_confirm(_rare_pairs(crowded, least), bodies, least))
+    groups = connected_components(links).toDF("first", "group")
     of = sets.join(groups, "first", "left").select("n", "one", "two", F.coalesce("group", "first").alias("group"))
     component = F.coalesce("group", "id")
     return seen.join(of, ["n", "one", "two"], "left").select(

@@ -113,6 +113,17 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_dedup.near_duplicates(frame(spark, rows).limit(0)).count() == 0
 
 
+def test_all_pairs_of_a_large_template_family_are_found(spark):
+    """Texts of one template with a similarity of 0.75, and pairs among them with 0.82."""
+    rng, pairs = random.Random(10), 1500
+    rows = []
+    for i in range(2 * pairs):
+        own = [f"p{i % pairs}-{k}" for k in range(3)] + [f"t{i}-{k}" for k in range(7)]
+        rows.append((i, " ".join(rng.sample([f"w{k}" for k in range(60)] + own, 70)), None))
+    got = near_dedup.near_duplicates(frame(spark, rows), size=1).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % pairs for i in range(2 * pairs)}
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(6)
     base = rng.normal(size=(40, 16))
