@@ -27,13 +27,13 @@ def visible_lines(html) -> F.Column:
     return F.filter(lines, lambda x: x != "")
 
 
-def drop_site_lines(pages: DataFrame, most: float = 0.1, pages_at_least: int = 20, key: str = "page_id", url: str = "url",
+def drop_site_lines(pages: DataFrame, most: float = 0.1, pages_at_least: int = 2, key: str = "page_id", url: str = "url",
                     html: str = "html") -> DataFrame:
     """Take the lines out of each page that stand on more than ``most`` of its host's pages.
 
     Returns (key, host, text, n_lines, n_dropped), one row per row of ``pages``.
-    Hosts with fewer than ``pages_at_least`` pages keep their lines, since a share of
-    a few pages says little.  Pages without a host (null or broken URLs) count as one
+    A line must stand on ``pages_at_least`` pages, not all of the same lines: a page that is
+    there twice says nothing about its site.  Pages without a host (null or broken URLs) count as one
     site of their own kind, host null, and keep theirs too.  A null page has no lines and an
     empty text.  A line counts once per page, however often it stands there.  Repeated
     rows count as pages.  Other columns are not read.
@@ -41,10 +41,11 @@ def drop_site_lines(pages: DataFrame, most: float = 0.1, pages_at_least: int = 2
     host = F.lower(F.nullif(F.regexp_extract(url, _HOST, 1), F.lit("")))
     rows = pages.select(F.col(key).alias("id"), host.alias("host"), F.coalesce(visible_lines(F.col(html)), F.array().cast("array<string>")).alias("lines"))
     rows = rows.withColumn("row", F.xxhash64("id", "host", "lines")).checkpoint()
-    totals = rows.where("host is not null").groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= pages_at_least)
-    marks = rows.where("host is not null").select("row", "host", F.explode(F.array_distinct("lines")).alias("line"))
-    marks = marks.select("row", "host", F.xxhash64("line").alias("line"))
-    counts = marks.groupBy("host", "line").agg(F.count("*").alias("n"))
+    totals = rows.where("host is not null").groupBy("host").agg(F.count("*").alias("pages"))
+    marks = rows.where("host is not null").select("row", "host", F.xxhash64("lines").alias("page"), F.explode(F.array_distinct("lines")).alias("line"))
+    marks = marks.select("row", "host", "page", F.xxhash64("line").alias("line"))
+    counts = marks.groupBy("host", "line").agg(F.count("*").alias("n"), F.min("page").alias("low"), F.max("page").alias("high"))
+    counts = counts.where((F.col("n") >= pages_at_least) & (F.col("low") < F.col("high"))).select("host", "line", "n")
     common = counts.join(totals, "host").where(F.col("n") > most * F.col("pages")).select("host", "line").checkpoint()
     # Each page gets its own boilerplate lines; grouping the common lines by host would gather a site in one row.
     dropped = marks.join(common, ["host", "line"]).groupBy("row").agg(F.collect_set("line").alias("drop"))

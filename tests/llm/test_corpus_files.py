@@ -90,3 +90,10 @@ def test_lines_of_a_site_go_and_others_stay(spark):
     assert [(r.text, r.host) for r in rows[10:12]] == [("Home & more", "b.example"), ("Home & more", None)]
     assert [(r.text, r.n_lines) for r in rows[12:]] == [("", 0), ("", 0)]
     assert site_lines.drop_site_lines(frame.limit(0)).count() == 0
+
+
+def test_lines_of_a_small_site_go(spark):
+    pages = [(i, "http://a.example/", f"<p>Menu</p><p>text {i}</p>") for i in range(3)]
+    pages += [(10, "http://b.example/", "<p>Menu</p><p>alone</p>"), (11, "http://c.example/", "<p>twice</p>"), (11, "http://c.example/", "<p>twice</p>")]
+    rows = site_lines.drop_site_lines(spark.createDataFrame(pages, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in rows] == ["text 0", "text 1", "text 2", "Menu\nalone", "twice", "twice"]
