@@ -88,9 +88,10 @@ def field(text: str, base: list[tuple[int, int, int]]):
         while at < len(marks) and marks[at][1] <= start:
             at += 1
         labels.append(next((kind + 1 for s, e, kind in marks[at : at + 4] if s < end and e > start), 0))
-        if i and start - reach <= NEAR:
+        beside = i > 0 and start - reach <= NEAR
+        if beside:
             near.append((i - 1, i))
-        if (k := last.get(same := _same(token))) is not None and k != i - 1:
+        if (k := last.get(same := _same(token))) is not None and not (beside and k == i - 1):
             skip.append((k, i))
         last[same], reach = i, end
         spans.append((start, end))

@@ -182,6 +182,16 @@ def test_propagation_is_exact_on_a_tree():
     assert np.allclose(personal_data.propagate(alone, edges, pull), odds / odds.sum(axis=1, keepdims=True))
 
 
+def test_a_label_reaches_another_spelling_across_prose():
+    # A made-up address, the second time without its ending.
+    text = "ann.b@ex-ample.org " + "plain prose " * 50 + "ann.b@ex-ample"
+    base = personal_data.find_patterns(text)
+    assert personal_data.field(text, base)[3:] == ([], [(0, 1)])
+    weights = np.zeros((len(personal_data._measures("")) + 2 * personal_data.LABELS, personal_data.LABELS))
+    weights[-personal_data.LABELS :] = 5 * np.eye(personal_data.LABELS)
+    assert personal_data.label_tokens(text, base, weights) == [(0, len(text) - 14, len(text))]
+
+
 def test_personal_data_rows(spark):
     rows = [(1, PERSONAL, None), (2, None, None), (3, "", None), (4, "no digits " * 9000, None), (5, "\U0001f600 a@b.c", None), (5, "\U0001f600 a@b.c", None)]
     got = personal_data.find_personal_data(frame(spark, rows)).orderBy("doc_id").collect()
