@@ -4,6 +4,9 @@ Each stage takes (spark, docs, folder), where ``docs`` are the documents that th
 stage before it kept and ``folder`` holds the other tables.  ``run`` writes the
 result of every stage to the shared folder and reads it again, so a lost executor
 never costs more than the stage it was in.
+
+The stages join on ``row_key``, which the first one adds: it also tells documents apart
+whose ``doc_id`` is null or repeated.  Copies that the mix makes of a document share it.
 """
 
 from __future__ import annotations
@@ -22,35 +25,62 @@ from saldo.llm.sharding import shard_documents
 from saldo.session import shared_dir
 
 
+#: Repeated ids that are sent to every executor at most; more are joined by a shuffle.
+MOST_BROADCAST = 1_000_000
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add a unique ``row_key``: the ``doc_id`` where it is unique, and numbers above all of them for other rows.
+
+    The numbers may differ each time the table is read, so store it before a join.
+    """
+    ids = docs.groupBy("doc_id").agg(F.count("*").alias("n"))
+    above = (docs.agg(F.max("doc_id")).first()[0] or 0) + 1
+    repeated = ids.where("n > 1 and doc_id is not null").select(F.col("doc_id").alias("_repeated")).checkpoint()
+    repeated = F.broadcast(repeated) if repeated.count() <= MOST_BROADCAST else repeated
+    rows = docs.join(repeated, F.col("doc_id") == F.col("_repeated"), "left").withColumn("_number", F.monotonically_increasing_id())
+    odd = F.col("doc_id").isNull() | F.col("_repeated").isNotNull()
+    return rows.withColumn("row_key", F.when(odd, F.col("_number") + F.lit(above)).otherwise(F.col("doc_id"))).drop("_repeated", "_number")
+
+
+def _stored(docs: DataFrame) -> DataFrame:
+    return docs if "row_key" in docs.columns else with_row_key(docs).checkpoint()
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that a model of the quality labels scores below 0.5."""
     model = fit_rules(docs, read(spark, folder, "labels"))
-    return with_score(docs, model, score="_quality").where(F.col("_quality") >= 0.5).drop("_quality")
+    return with_score(with_row_key(docs), model, score="_quality").where(F.col("_quality") >= 0.5).drop("_quality")
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of the smallest id of each group of near-duplicates."""
+    """Keep the document of the smallest key of each group of near-duplicates."""
     shared_dir(spark)
-    return docs.join(near_duplicates(docs).where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    docs = _stored(docs)
+    return docs.join(near_duplicates(docs, key="row_key").where(~F.col("kept")).select("row_key"), "row_key", "left_anti").select(docs.columns)
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return drop_leaking(docs, read(spark, folder, "benchmark")).select(docs.columns)
+    docs = _stored(docs)
+    return drop_leaking(docs, read(spark, folder, "benchmark"), key="row_key").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source comes near its share of the words."""
     shared_dir(spark)
-    copies = mix_documents(docs, SOURCE_WEIGHTS).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-    return docs.join(copies.select("doc_id"), "doc_id").select(docs.columns)
+    docs = _stored(docs)
+    copies = mix_documents(docs, SOURCE_WEIGHTS, key="row_key").where("copies > 0")
+    copies = copies.select("row_key", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return docs.join(copies.select("row_key"), "row_key").select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with the shard and slot of each copy."""
     shared_dir(spark)
-    places = shard_documents(docs, SHARDS).select("doc_id", "shard", "slot")
-    return docs.dropDuplicates(["doc_id"]).join(places, "doc_id")
+    docs = _stored(docs)
+    places = shard_documents(docs, SHARDS, key="row_key").select("row_key", "shard", "slot")
+    return docs.dropDuplicates(["row_key"]).join(places, "row_key").drop("row_key")
 
 
 STAGES = [
