@@ -83,14 +83,14 @@ def clean_ledger_feed(spark, feed_dir):
 def quarantine_posting_feed(spark, feed_dir, warehouse=None):
     """Refused posting rows with the first check each fails, written to a quarantine table."""
     f, wh = _setup(spark, feed_dir, warehouse)
-    wh.overwrite(feed_rules.posting_rejections(f.raw("posting_feed")), "ds.ft_posting_f_quarantine", staged=False)
+    wh.overwrite(feed_rules.posting_rejections(f.raw("posting_feed")), "ds.ft_posting_f_quarantine")
     return wh.read("ds.ft_posting_f_quarantine")
 
 
 def feed_quarantine(spark, feed_dir, warehouse=None):
     """Every refused row of the keyed feeds, once per failed check, written to a quarantine table."""
     f, wh = _setup(spark, feed_dir, warehouse)
-    wh.overwrite(feed_rules.keyed_feed_rejections(f), "ds.feed_quarantine", staged=False)
+    wh.overwrite(feed_rules.keyed_feed_rejections(f), "ds.feed_quarantine")
     return wh.read("ds.feed_quarantine")
 
 

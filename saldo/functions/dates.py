@@ -8,24 +8,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _dmy_pattern(sep: str) -> str:
-    s = "\\" + sep if sep in ".-" else sep
-    return rf"^\d{{1,2}}{s}\d{{1,2}}{s}\d{{4}}$"
-
+def parse_dmy(c: Column, sep: str) -> Column:
+    """Parse day-month-year text (1-2 digit day and month, 4-digit year, ``sep`` between, nothing
+    else) that names a real calendar date; anything else gives NULL.
 
-def dmy_is_valid(c: Column, sep: str) -> Column:
-    """True when ``c`` is day-month-year text (1-2 digit day and month, 4-digit
-    year, ``sep`` between, nothing else) naming a real calendar date."""
-    return F.coalesce(
-        F.regexp_like(c, F.lit(_dmy_pattern(sep)))
-        & F.try_to_date(c, f"d{sep}M{sep}yyyy").isNotNull(),
-        F.lit(False),
-    )
+    The parts are turned round and cast, and text of another form loses all its parts: jobs
+    parse the date of every posting, and this costs less than a formatter.
+    """
+    turned = F.regexp_replace(c, rf"^(?:(\d{{1,2}})[{sep}](\d{{1,2}})[{sep}](\d{{4}})|(?s:.*))\z", "$3-$2-$1")
+    return turned.try_cast("date")
 
 
-def parse_dmy(c: Column, sep: str) -> Column:
-    """Parse strict day-month-year text to a date; anything else gives NULL."""
-    return F.when(dmy_is_valid(c, sep), F.try_to_date(c, f"d{sep}M{sep}yyyy"))
+def dmy_is_valid(c: Column, sep: str) -> Column:
+    """True when :func:`parse_dmy` reads a date from ``c``."""
+    return parse_dmy(c, sep).isNotNull()
 
 
 def iso_is_valid(c: Column) -> Column:

@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.session import shared_dir
-
 # A dimension side above this many rows is left to the planner (sort-merge join).
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -22,14 +18,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     back to a shuffle join chosen by the planner.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared folder and read back.
-
-    Cuts lineage, and tells the planner the true size, so that it broadcasts the
-    table in later joins exactly when that is below Spark's own threshold.
-    """
-    path = f"{shared_dir(df.sparkSession)}/stored-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from saldo.constants import MONEY
 from saldo.functions.money import money, money_product
-from saldo.operators.broadcast import bounded_broadcast, stored
+from saldo.operators.broadcast import bounded_broadcast
 from saldo.operators.rates import daily_rates, with_rate
+from saldo.session import checkpointed
 
 
 def postings_between(postings: DataFrame, lo: date, hi: date) -> DataFrame:
@@ -35,13 +36,12 @@ def postings_with_validity(postings: DataFrame, accounts: DataFrame, lo: date, h
     that day (``credit_valid``, ``debet_valid``).
 
     Versions are looked up once per day and account.  The few pairs without one are
-    stored and joined to the postings, so Spark knows their size and sends them to the
-    postings whenever they fit its broadcast threshold.
+    checkpointed and counted, so that they are sent to the postings only while they are few.
     """
     p = postings_between(postings, lo, hi)
     touched = p.select(F.col("oper_date").alias("on_date"),
                        F.explode(F.array("credit_account_rk", "debet_account_rk")).alias("account_rk")).distinct()
-    missing = stored(_valid_that_day(touched, accounts, "left_anti"))
+    missing = bounded_broadcast(checkpointed(_valid_that_day(touched, accounts, "left_anti")))
     out = p
     for side in ("credit", "debet"):
         m = missing.select(F.col("on_date").alias("_d"), F.col("account_rk").alias("_m"))
@@ -85,13 +85,13 @@ def turnover_sums(postings: DataFrame, accounts: DataFrame, lo: date, hi: date)
     which reduces a busy account to one row per day and task) and versions are
     looked up on those sums.  Only legs on account-days without a valid
     version need the posting-level test of the other leg's account; those
-    account-days are few and stored, so that Spark can broadcast them by size.
+    account-days are counted, and broadcast while they are few.
     """
     legs = _all_legs(postings_between(postings, lo, hi))
-    matched = stored(_valid_that_day(_summed(legs), accounts, "left").groupBy("on_date", "account_rk").agg(
+    matched = checkpointed(_valid_that_day(_summed(legs), accounts, "left").groupBy("on_date", "account_rk").agg(
         F.first("credit_amount").alias("credit_amount"), F.first("debet_amount").alias("debet_amount"),
         F.max_by("currency_rk", "data_actual_date").alias("currency_rk"), F.max("_a").isNotNull().alias("valid")))
-    missing = stored(matched.where("not valid").select("on_date", "account_rk"))
+    missing = bounded_broadcast(matched.where("not valid").select("on_date", "account_rk"))
     orphans = _valid_that_day(legs.join(missing, ["on_date", "account_rk"], "left_semi"), accounts, "left_semi", "other_rk")
     return matched.where("valid").drop("valid").unionByName(
         _summed(orphans).withColumn("currency_rk", F.lit(None).cast("bigint")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at scale: AQE re-plans joins from runtime sizes,
 # coalesces small shuffle partitions and splits skewed ones (a single busy
@@ -28,6 +28,8 @@ def build_session(master: str | None = None, app: str = "saldo", shuffle_partiti
     conf = dict(LEDGER_CONF)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
+    # Checkpoints go when the plans that read them do.
+    conf["spark.cleaner.referenceTracking.cleanCheckpoints"] = "true"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
@@ -58,3 +60,9 @@ def shared_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="saldo-shared-"))
         d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so that a lost executor does not repeat the work."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()

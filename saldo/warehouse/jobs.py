@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from saldo.constants import SEED_DAY
 from saldo.functions.dates import days_between, report_period
-from saldo.operators.broadcast import stored
 from saldo.operators.rates import daily_rates
 from saldo.plans.as_written import turnover_as_written
 from saldo.plans.balances import balances_between, opening_balance, opening_balance_as_written
 from saldo.plans.f101 import f101_as_written, f101_period, f101_periods
 from saldo.plans.turnover import turnover
+from saldo.session import checkpointed
 from saldo.sources.feeds import Feeds
 from saldo.warehouse.store import Warehouse
 
@@ -162,7 +162,7 @@ def restate_rates(wh: Warehouse, feeds: Feeds, old_rates: DataFrame, lo: date, h
                 for r, c in ((old_rates, "old"), (feeds.rates, "new")))
     changed = old.join(new, ["on_date", "currency_rk"], "full").where(F.coalesce("old", F.lit(1)) != F.coalesce("new", F.lit(1)))
     first = changed.agg(F.min("on_date")).first()[0]
-    before = stored(_between(wh.read(BALANCE_MART), first or hi, hi))
+    before = checkpointed(_between(wh.read(BALANCE_MART), first or hi, hi))
     if first == seed_day:
         seed_balances(wh, feeds, seed_day)
     if first:

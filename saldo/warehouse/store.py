@@ -2,8 +2,12 @@
 
 Marts are partitioned by the slice a job replaces (a day, or a report
 period), so replacing a slice rewrites only its partitions and readers of a
-date range prune to it.  Parquet has no DELETE: a requested slice that comes
-out empty is cleared by overwriting its partition with an empty frame.
+date range prune to it.  Parquet has no DELETE: a requested slice that held
+rows and comes out empty is cleared by overwriting its partition with an empty frame.
+
+A table that is refreshed as a whole has two folders.  A refresh fills the one that is not
+in use and then switches to it, so readers see the old rows until the new ones are complete,
+a stopped refresh changes nothing, and a plan may read the table it refreshes.
 """
 
 from __future__ import annotations
@@ -12,7 +16,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +47,28 @@ class Warehouse:
                 w.parquet(self.path(table))
         return self
 
-    def path(self, table: str) -> str:
+    def _file_system(self, path: str):
+        """(file system, path) as Hadoop objects, for any store that Spark reaches."""
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        where = jvm.org.apache.hadoop.fs.Path(path)
+        return where.getFileSystem(conf), where
+
+    def _exists(self, path: str) -> bool:
+        fs, where = self._file_system(path)
+        return fs.exists(where)
+
+    def _refreshes(self, table: str) -> int:
+        """Completed refreshes of the whole table: each leaves an empty file named by its number."""
+        fs, where = self._file_system(f"{self.root}/_refreshes/{table.lower()}")
+        return max((int(f.getPath().getName()) for f in fs.listStatus(where)), default=0) if fs.exists(where) else 0
+
+    def _folder(self, table: str, refresh: int) -> str:
         schema, name = table.lower().split(".")
-        return f"{self.root}/{schema}/{name}"
+        return f"{self.root}/{schema}/{name}{'.other' if refresh % 2 else ''}"
+
+    def path(self, table: str) -> str:
+        """The folder that holds the table now."""
+        return self._folder(table, self._refreshes(table))
 
     @contextmanager
     def scratch(self, what: str) -> Iterator[str]:
@@ -57,9 +79,8 @@ class Warehouse:
         """
         path = f"{self.root}/_work/{what}-{uuid.uuid4().hex}"
         yield path
-        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
-        folder = jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(conf).delete(folder, True)
+        fs, folder = self._file_system(path)
+        fs.delete(folder, True)
 
     def read(self, table: str) -> DataFrame:
         """The table, or an empty frame of its schema when nothing was written yet."""
@@ -78,48 +99,44 @@ class Warehouse:
             w = w.partitionBy(*parts)
         w.parquet(self.path(table))
 
-    def overwrite(self, df: DataFrame, table: str, staged: bool = True) -> None:
-        """Replace a whole table.  ``staged`` first writes to a scratch folder, for
-        plans that read the table they replace."""
+    def overwrite(self, df: DataFrame, table: str) -> None:
+        """Replace a whole table, which stays readable until ``df`` is written; ``df`` may read it."""
         cols, parts = TABLES[table]
+        new = self._refreshes(table) + 1
         out = df.select(*cols)
-        if staged:
-            with self.scratch("stage") as tmp:
-                out.write.parquet(tmp)
-                self.overwrite(self.spark.read.parquet(tmp), table, staged=False)
-            return
-        if parts:
-            out = out.hint("rebalance", *parts)
-        w = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if parts:
-            w = w.partitionBy(*parts)
-        w.parquet(self.path(table))
+        w = (out.hint("rebalance", *parts) if parts else out).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (w.partitionBy(*parts) if parts else w).parquet(self._folder(table, new))
+        fs, done = self._file_system(f"{self.root}/_refreshes/{table.lower()}/{new}")
+        if not fs.createNewFile(done):
+            raise RuntimeError(f"{table} was refreshed by another job meanwhile")
 
     def replace_slices(self, df: DataFrame, table: str, slices: list[dict]) -> None:
         """Replace the partitions named by ``slices`` (dicts of partition values) with ``df``.
 
-        Partitions present in ``df`` are swapped in by dynamic overwrite; the
-        requested ones that got no rows are then cleared.
+        Partitions present in ``df`` are swapped in by dynamic overwrite; requested
+        ones that held rows and got none are then cleared.  ``df`` may read the table.
         """
         cols, parts = TABLES[table]
         wanted = {tuple(s[p] for p in parts) for s in slices}
-        filt = reduce(lambda a, b: a | b, [
-            reduce(lambda x, y: x & y, [F.col(p) == F.lit(v) for p, v in zip(parts, key)]) for key in wanted
-        ]) if wanted else F.lit(False)
+        # A set lookup: its cost does not grow with the number of slices, wherever the filter is pushed to.
+        if len(parts) == 1:
+            in_slices = F.col(parts[0]).isin(*[key[0] for key in wanted])
+        else:
+            in_slices = F.struct(*parts).isin(*[F.struct(*map(F.lit, key)) for key in wanted])
         # The slices that got rows are gathered as a metric of the write itself.
         obs = Observation(f"slices-{uuid.uuid4().hex[:8]}")
         # Rebalancing on the slice columns lets adaptive execution size the
         # written files: small slices share a task, a large one is split.
-        out = (df.select(*cols).where(filt).observe(obs, F.collect_set(F.struct(*parts)).alias("present"))
+        out = (df.select(*cols).where(in_slices).observe(obs, F.collect_set(F.struct(*parts)).alias("present"))
                .hint("rebalance", *parts))
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(
-            self.path(table))
+        path = self.path(table)
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
         present = {tuple(r) for r in (obs.get.get("present") or [])}
-        value_cols = [c for c in cols if c not in parts]
-        empty = self.spark.createDataFrame([], schema_of(table)).select(*value_cols)
+        empty = self.spark.createDataFrame([], schema_of(table)).select(*[c for c in cols if c not in parts])
         for key in sorted(wanted - present):
-            sub = "/".join(f"{p}={_part_value(v)}" for p, v in zip(parts, key))
-            empty.write.mode("overwrite").parquet(f"{self.path(table)}/{sub}")
+            folder = "/".join([path, *(f"{p}={_part_value(v)}" for p, v in zip(parts, key))])
+            if self._exists(folder):
+                empty.write.mode("overwrite").parquet(folder)
 
     # ------------------------------------------------------------ audit logs
 
