@@ -17,6 +17,7 @@ from saldo.llm.mixing import mix_documents
 from saldo.llm.near_dedup import near_duplicates
 from saldo.llm.personal_data import find_personal_data
 from saldo.llm.quality import fit_rules, with_score
+from saldo.llm.secret_scan import COMMON, find_secrets
 from saldo.llm.sharding import shard_documents
 from saldo.llm.site_lines import drop_site_lines
 from saldo.llm.token_files import read_tokens, write_tokens
@@ -87,3 +88,12 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return near_duplicates(read(spark, folder, "documents"), size=4, least=80)
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and spans of passwords, keys and tokens in the documents; the digest is of the common kinds alone."""
+    found, common = find_secrets(read(spark, folder, "documents")), [rule.kind for rule in COMMON]
+    spans = lambda which: F.array_join(F.transform(which, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of = lambda *kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in common],
+                        F.sha2(spans(of(*common)), 256).alias("base_sha256"), spans(F.col("secrets")).alias("spans"))
