@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.llm.decontaminate import find_leaks
+from saldo.llm.importance import draw_like
 from saldo.llm.mixing import mix_documents
 from saldo.llm.near_dedup import near_duplicates
 from saldo.llm.personal_data import find_personal_data
@@ -97,3 +98,8 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     of = lambda *kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
     return found.select("doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in common],
                         F.sha2(spans(of(*common)), 256).alias("base_sha256"), spans(F.col("secrets")).alias("spans"))
+
+
+def draw_benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents of 20 words or more, drawn by their likeness to the benchmark texts."""
+    return draw_like(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
