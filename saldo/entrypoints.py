@@ -30,7 +30,7 @@ from saldo.sources import feeds as feed_rules
 from saldo.sources.feeds import Feeds
 from saldo.warehouse import jobs
 from saldo.warehouse.loads import StoredFeeds, load_usable_rows
-from saldo.warehouse.report_files import export_report, import_report_rows, read_report_rows
+from saldo.warehouse.report_files import export_report, import_report_files, import_report_rows
 from saldo.warehouse.store import Warehouse
 
 TURNOVER_AW = "dm.dm_account_turnover_f_as_written"
@@ -282,7 +282,7 @@ def f101_csv_round_trip(spark, feed_dir, report_day: date = REPORT_DAY, warehous
     fill_f101_report(spark, feed_dir, report_day, warehouse=wh)
     path = f"{wh.root}/export/dm_f101_round_f"
     export_report(wh, wh.read(jobs.F101_MART), path)
-    imported = import_report_rows(wh, read_report_rows(wh, path), target="dm.dm_f101_round_f_import")
+    imported = import_report_files(wh, path, target="dm.dm_f101_round_f_import")
     return imported.select(*REPORT_COLUMNS)
 
 

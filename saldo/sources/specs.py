@@ -59,7 +59,7 @@ class FeedSpec:
         return ~F.greatest(*bad) if len(bad) > 1 else ~bad[0]
 
     def conform(self, df: DataFrame) -> DataFrame:
-        """Parse dates and clip codes; the result has the warehouse columns plus line_no."""
+        """Parse dates and clip codes; the result has the warehouse columns plus line_no and supplied, if given."""
         cols = []
         for c, t in self.columns.items():
             e = F.col(c)
@@ -68,9 +68,7 @@ class FeedSpec:
             elif c in self.clip:
                 e = F.substring(F.coalesce(e, F.lit("")), 1, 3)
             cols.append(e.cast(t).alias(c))
-        if "line_no" in df.columns:
-            cols.append(F.col("line_no"))
-        return df.select(*cols)
+        return df.select(*cols, *[c for c in ("line_no", "supplied") if c in df.columns])
 
 
 POSTING = FeedSpec(

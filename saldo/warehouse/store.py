@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -25,6 +25,13 @@ from saldo.session import shared_dir
 from saldo.warehouse.tables import TABLES, schema_of
 
 
+def in_slices(parts: list[str], slices: list[dict]) -> Column:
+    """Whether a row lies in one of the slices: a set lookup, whose cost does not grow with their number wherever the filter is pushed to."""
+    if len(parts) == 1:
+        return F.col(parts[0]).isin(*[s[parts[0]] for s in slices])
+    return F.struct(*parts).isin(*[F.struct(*[F.lit(s[p]) for p in parts]) for s in slices])
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -118,16 +125,11 @@ class Warehouse:
         """
         cols, parts = TABLES[table]
         wanted = {tuple(s[p] for p in parts) for s in slices}
-        # A set lookup: its cost does not grow with the number of slices, wherever the filter is pushed to.
-        if len(parts) == 1:
-            in_slices = F.col(parts[0]).isin(*[key[0] for key in wanted])
-        else:
-            in_slices = F.struct(*parts).isin(*[F.struct(*map(F.lit, key)) for key in wanted])
         # The slices that got rows are gathered as a metric of the write itself.
         obs = Observation(f"slices-{uuid.uuid4().hex[:8]}")
         # Rebalancing on the slice columns lets adaptive execution size the
         # written files: small slices share a task, a large one is split.
-        out = (df.select(*cols).where(in_slices).observe(obs, F.collect_set(F.struct(*parts)).alias("present"))
+        out = (df.select(*cols).where(in_slices(parts, slices)).observe(obs, F.collect_set(F.struct(*parts)).alias("present"))
                .hint("rebalance", *parts))
         path = self.path(table)
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
@@ -142,8 +144,12 @@ class Warehouse:
 
     def log_etl(self, dag_id: str, task_id: str, status: str, records: int,
                 start: datetime | None, end: datetime | None) -> DataFrame:
-        row = [(uuid.uuid4().hex, dag_id, task_id, start, end, status, int(records))]
-        df = self.spark.createDataFrame(row, schema_of("logs.etl_log"))
+        return self.log_etl_tasks(dag_id, [(task_id, status, records)], start, end)
+
+    def log_etl_tasks(self, dag_id: str, tasks: list[tuple[str, str, int]], start: datetime | None, end: datetime | None) -> DataFrame:
+        """Log (task, status, records) of each task; returns these rows."""
+        rows = [(uuid.uuid4().hex, dag_id, task, start, end, status, int(records)) for task, status, records in tasks]
+        df = self.spark.createDataFrame(rows, schema_of("logs.etl_log"))
         self.append(df, "logs.etl_log")
         return df.select("task_id", "status", "records_processed")
 

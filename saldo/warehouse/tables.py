@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql.types import StructType
 
 from saldo.plans.f101 import MEASURES
+from saldo.sources.specs import BALANCE as BALANCE_FEED
 from saldo.sources.specs import LOAD_ORDER, POSTING
 
 
@@ -29,6 +30,7 @@ FEED_QUARANTINE = {"feed": "string", "line_no": "bigint", "column_name": "string
 TABLES: dict[str, tuple[dict[str, str], list[str]]] = {
     **{s.table: (dict(s.columns), []) for s in LOAD_ORDER},
     POSTING.table: (dict(POSTING.columns), ["oper_date"]),
+    BALANCE_FEED.table: (dict(BALANCE_FEED.columns), ["on_date"]),
     "dm.dm_account_turnover_f": (TURNOVER, ["on_date"]),
     "dm.dm_account_balance_f": (BALANCE, ["on_date"]),
     "dm.dm_f101_round_f": (F101, ["from_date", "to_date"]),

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import pytest
 
-from saldo.warehouse.loads import FeedRejected, load_chain, load_feed_file, latest_load_status
+from saldo.warehouse.loads import FeedRejected, latest_load_status, load_chain, load_feed_file, load_feed_folder
 from saldo.warehouse.store import Warehouse
 
 
@@ -152,3 +152,42 @@ def test_slice_filter_does_not_grow_with_the_days(wh, spark):
     # Only the days that held rows and now have none are cleared; days that were not named stay.
     wh.replace_slices(rows.where("account_rk < 3"), "dm.dm_account_balance_f", slices[2:5])
     assert sorted(r[0] for r in wh.read("dm.dm_account_balance_f").select("account_rk").collect()) == [0, 1, 2, *range(5, 90)]
+
+
+def test_each_file_binds_by_its_own_header(wh, tmp_path):
+    _write(str(tmp_path / "in" / "a.csv"), "ON_DATE;ACCOUNT_RK;CURRENCY_RK\n31.12.2017;1;50\n31.12.2017;3;7\n")
+    _write(str(tmp_path / "in" / "b.csv"), "currency_rk;account_rk;on_date;balance_out\n51;2;31.12.2017;9\n52;3;31.12.2017;1\n")
+    _write(str(tmp_path / "in" / "c.csv"), "ACCOUNT_RK;ON_DATE;BALANCE_OUT\n3;31.12.2017;8\n")
+    load_feed_file(wh, str(tmp_path / "in"), "balance_feed")
+    # Account 3: the currency is that of b.csv, since c.csv does not supply one.
+    assert {tuple(r)[1:] for r in wh.read("ds.ft_balance_f").collect()} == {(1, 50, None), (2, 51, Decimal(9)), (3, 52, Decimal(8))}
+
+
+def test_folder_loads_its_good_files(wh, tmp_path):
+    folder = tmp_path / "in folder"
+    head = "OPER_DATE;CREDIT_ACCOUNT_RK;DEBET_ACCOUNT_RK;CREDIT_AMOUNT"
+    _write(str(folder / "1.csv"), f"{head};DEBET_AMOUNT\n9-1-2018;1;2;3;4\n9-1-2018;1;2;3;4\n")
+    _write(str(folder / "2.csv"), "debet_amount;credit_amount;debet_account_rk;credit_account_rk;oper_date\n4;3;2;1;9-2-2018\n")
+    _write(str(folder / "3.csv"), f"{head}\n9-12-2017;1;2;3\n")
+    _write(str(folder / "4.csv"), f"{head};DEBET_AMOUNT;CHANNEL\n9-4-2018;1;2;3;4;x\n")
+    _write(str(folder / "5.csv"), f"{head}\n9-5-2018;1;2;3\n31-2-2018;1;2;3\n")
+    _write(str(folder / "6.csv"), f"{head}\n")
+    got = {r[0].rpartition("/")[2]: r[1:] for r in load_feed_folder(wh, str(folder), "posting_feed").collect()}
+    ends = {"1.csv": ("success", 2), "2.csv": ("success", 1), "3.csv": ("success", 1), "4.csv": ("failure", 0), "5.csv": ("failure", 0), "6.csv": ("success", 0)}
+    assert got == {f"load_DS.FT_POSTING_F {name}": end for name, end in ends.items()}
+    columns = ["oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount"]
+    rows = sorted(tuple(r) for r in wh.read("ds.ft_posting_f").select(columns).where("debet_amount is not null").collect())
+    assert rows == [(date(2018, 1, 9), 1, 2, 3, 4)] * 2 + [(date(2018, 2, 9), 1, 2, 3, 4)]
+    # No good file: the table stays.
+    only = _write(str(tmp_path / "bad" / "4.csv"), "OPER_DATE;CHANNEL\n9-4-2018;x\n")
+    load_feed_folder(wh, os.path.dirname(only), "posting_feed")
+    assert wh.read("ds.ft_posting_f").count() == 4
+
+
+def test_one_day_leaves_the_files_of_other_days(wh, tmp_path):
+    load_feed_file(wh, _write(str(tmp_path / "1.csv"), "ON_DATE;ACCOUNT_RK;BALANCE_OUT\n30.11.2017;1;1\n31.12.2017;1;2\n31.12.2017;2;3\n"), "balance_feed")
+    files = lambda day: {f for f in wh.spark.read.parquet(wh.path("ds.ft_balance_f")).inputFiles() if day in f}
+    before = files("2017-11-30"), files("2017-12-31")
+    load_feed_file(wh, _write(str(tmp_path / "2.csv"), "ON_DATE;ACCOUNT_RK;BALANCE_OUT\n31.12.2017;1;5\n"), "balance_feed")
+    assert files("2017-11-30") == before[0] and not files("2017-12-31") & before[1]
+    assert {(r["on_date"].month, r["account_rk"], int(r["balance_out"])) for r in wh.read("ds.ft_balance_f").collect()} == {(11, 1, 1), (12, 1, 5), (12, 2, 3)}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from saldo import entrypoints as E
 from saldo.plans.reports_sql import EXPORT_F101_CSV_SQL
-from saldo.warehouse.report_files import IMPORT_F101_CSV_SQL, import_report_rows
+from saldo.warehouse.report_files import IMPORT_F101_CSV_SQL, import_report_files, import_report_rows
 from saldo.warehouse.store import Warehouse
 from tests.conftest import assert_same_rows, data_dir, duck
 
@@ -68,3 +68,19 @@ def test_omitted_measures_are_zero_and_unknown_columns_fail(spark, tmp_path):
     assert (row["turn_deb_rub"], row["balance_in_rub"], row["chapter"]) == (5, 0, None)
     with pytest.raises(ValueError, match="surprise"):
         import_report_rows(wh, line.withColumn("surprise", F.lit("x")))
+
+
+def test_files_are_refused_one_by_one(spark, tmp_path):
+    # Three made-up report files: measures in another order, an unknown column, a bad date.
+    wh, folder = Warehouse(spark, str(tmp_path / "wh")), tmp_path / "in"
+    folder.mkdir()
+    line = "2018-01-01,2018-01-31,А,30102,А"
+    head = "from_date,to_date,chapter,ledger_account,characteristic"
+    (folder / "a.csv").write_text(f"{head},turn_deb_rub,turn_cre_rub\r\n{line},1,2\r\n")
+    (folder / "b.csv").write_text(f"TURN_CRE_RUB,{head}\r\n3,{line}\r\n")
+    (folder / "c.csv").write_text(f"{head},branch\r\n{line},x\r\n")
+    (folder / "d.csv").write_text(f"{head}\r\n{line.replace('-31', '-32')}\r\n")
+    got = {r["file_name"][-5:]: (r["turn_deb_rub"], r["turn_cre_rub"], r["balance_in_rub"]) for r in import_report_files(wh, str(folder)).collect()}
+    assert got == {"a.csv": (1, 2, 0), "b.csv": (0, 3, 0)}
+    audit = [(r["status"], r["records_processed"]) for r in wh.read("logs.etl_log").collect()]
+    assert sorted(audit) == [("FAILED", 0), ("FAILED", 0), ("SUCCESS", 1), ("SUCCESS", 1)]
