@@ -203,6 +203,17 @@ def restate_from_day(spark, feed_dir, from_day: date = date(2018, 1, 15), hi: da
     return jobs.restate(wh, f, from_day, hi)
 
 
+def reverse_repeated_postings(spark, feed_dir, lo: date = QUARTER[0], hi: date = QUARTER[1], warehouse=None):
+    """Take postings sent twice by mistake out of the marts of [lo, hi]; returns every balance that this changes.
+
+    Without a warehouse, the marts are first filled with all postings.
+    """
+    f, wh = _setup(spark, feed_dir, warehouse)
+    if warehouse is None:
+        _balances_from_seed(wh, f, lo, hi)
+    return jobs.reverse_repeats(wh, f, lo, hi)
+
+
 def resume_balance_backfill(spark, feed_dir, lo: date = JANUARY[0], hi: date = JANUARY[1], warehouse=None):
     """Continue a stopped balance backfill from its first day not completely stored."""
     f, wh = _setup(spark, feed_dir, warehouse)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from saldo.constants import SEED_DAY
 from saldo.functions.dates import days_between, report_period
+from saldo.operators.broadcast import bounded_broadcast
 from saldo.operators.rates import daily_rates
 from saldo.plans.as_written import turnover_as_written
 from saldo.plans.balances import balances_between, opening_balance, opening_balance_as_written
@@ -151,6 +152,55 @@ def restate(wh: Warehouse, feeds: Feeds, from_day: date, hi: date) -> DataFrame:
     return fill_balances(wh, feeds, from_day, hi)
 
 
+def _of(df: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    return df.join(bounded_broadcast(keys), keys.columns, how)
+
+
+def restate_accounts(wh: Warehouse, feeds: Feeds, postings: DataFrame, touched: DataFrame, hi: date) -> DataFrame:
+    """Bring the marts up to ``hi`` in line with ``postings`` where these changed.
+
+    ``touched`` names the (on_date, account_rk) whose postings came, went or changed.  Turnover is
+    computed for them alone and balances for their accounts alone, from the first such day on; of the
+    balance days, only those with a changed row are written.  Returns the changed balances:
+    (on_date, account_rk, old_balance, new_balance, old_balance_rub, new_balance_rub).
+    """
+    touched = checkpointed(touched.select("on_date", "account_rk").distinct())
+    days = sorted(r[0] for r in touched.select("on_date").distinct().collect())
+    lo = days[0] if days else hi
+    some = postings.where(F.col("oper_date").isin(*days))
+    legs = {side: touched.select(F.col("on_date").alias("oper_date"), F.col("account_rk").alias(f"{side}_account_rk")) for side in ("credit", "debet")}
+    some = _of(some, legs["credit"]).unionByName(_of(_of(some, legs["credit"], "left_anti"), legs["debet"]))
+    with logged(wh, "fill_account_turnover_f", days, "the turnover mart"):
+        stored = wh.read(TURNOVER_MART).where(F.col("on_date").isin(*days))
+        new = _of(turnover(some, feeds.accounts, feeds.rates, lo, days[-1] if days else hi), touched)
+        wh.replace_slices(_of(stored, touched, "left_anti").unionByName(new), TURNOVER_MART, [{"on_date": d} for d in days])
+    accounts = checkpointed(touched.select("account_rk").distinct())
+    with logged(wh, "fill_account_balance_f", days_between(lo, hi) if days else [], "the balance mart"):
+        stored = _between(wh.read(BALANCE_MART), lo - timedelta(days=1), hi)
+        new = balances_between(_of(stored, accounts), _of(feeds.accounts, accounts), _of(_between(wh.read(TURNOVER_MART), lo, hi), accounts), lo, hi)
+        old = stored.toDF("on_date", "account_rk", "old_balance", "old_balance_rub")
+        both = new.toDF("on_date", "account_rk", "new_balance", "new_balance_rub").join(old, ["on_date", "account_rk"])
+        same = F.col("old_balance").eqNullSafe(F.col("new_balance")) & F.col("old_balance_rub").eqNullSafe(F.col("new_balance_rub"))
+        changed = checkpointed(both.where(~same))
+        keys = changed.select("on_date", "account_rk")
+        rows = changed.select(*keys.columns, F.col("new_balance").alias("balance_out"), F.col("new_balance_rub").alias("balance_out_rub"))
+        slices = [r.asDict() for r in changed.select("on_date").distinct().collect()]
+        wh.replace_slices(_of(stored, keys, "left_anti").unionByName(rows), BALANCE_MART, slices)
+    return changed.select(*keys.columns, "old_balance", "new_balance", "old_balance_rub", "new_balance_rub")
+
+
+def reverse_repeats(wh: Warehouse, feeds: Feeds, lo: date, hi: date) -> DataFrame:
+    """Take postings of [lo, hi] that were sent more than once out of the marts, keeping one of each.
+
+    Repeats agree in all columns, a null with a null.  Returns the changed balances as :func:`restate_accounts` does.
+    """
+    postings = _between(feeds.postings, lo, hi, "oper_date")
+    repeated = postings.groupBy(*postings.columns).count().where("count > 1")
+    accounts = F.explode(F.array("credit_account_rk", "debet_account_rk"))
+    touched = repeated.select(F.col("oper_date").alias("on_date"), accounts.alias("account_rk"))
+    return restate_accounts(wh, feeds, postings.distinct(), touched, hi)
+
+
 def restate_rates(wh: Warehouse, feeds: Feeds, old_rates: DataFrame, lo: date, hi: date) -> DataFrame:
     """Restate the marts of [lo, hi] and the opening balance of ``lo - 1`` after a correction of rates.
 

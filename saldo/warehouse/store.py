@@ -113,7 +113,10 @@ class Warehouse:
         out = df.select(*cols)
         w = (out.hint("rebalance", *parts) if parts else out).write.mode("overwrite").option("partitionOverwriteMode", "static")
         (w.partitionBy(*parts) if parts else w).parquet(self._folder(table, new))
-        fs, done = self._file_system(f"{self.root}/_refreshes/{table.lower()}/{new}")
+        self._switch(table, new)
+
+    def _switch(self, table: str, refresh: int) -> None:
+        fs, done = self._file_system(f"{self.root}/_refreshes/{table.lower()}/{refresh}")
         if not fs.createNewFile(done):
             raise RuntimeError(f"{table} was refreshed by another job meanwhile")
 
