@@ -12,6 +12,7 @@ A corpus is a folder with two Parquet tables: ``ranks`` (rank, id) and ``tokens`
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -24,8 +25,10 @@ from pyspark.sql import Window as W
 
 #: Byte places that four numbers fill, by control byte: two bits each hold length - 1, the lowest first.
 PLACES = np.arange(4) <= ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3)[:, :, None]
-#: Different words whose ids a worker remembers.
-REMEMBERED = 500_000
+#: Different words that a worker remembers before it forgets those it met only earlier; it holds twice as many at most.
+REMEMBERED = 300_000
+#: An ASCII letter before ASCII punctuation; an apostrophe may belong to the letters after it.
+LETTER_THEN_MARK = r"([A-Za-z])([!-&(-/:-@\[-`{-~])"
 
 
 def pack(numbers: np.ndarray) -> tuple[bytes, bytes]:
@@ -45,10 +48,17 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out.reshape(-1).view("<u4")[:n]
 
 
+def _folded(texts: pa.Array) -> pa.Array:
+    """Small letters for capitals, and a space between a letter and punctuation."""
+    return pc.ascii_lower(pc.replace_substring_regex(texts, LETTER_THEN_MARK, r"\1 \2"))
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words it has met.
 
-    Holds for tokenizers that drop white space and never join what it divides.
+    Holds for tokenizers that drop white space and never join what it divides.  If a tokenizer also
+    reads capitals as small letters and never joins letters with punctuation, texts are cut there
+    too, which leaves far fewer different words.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -58,10 +68,24 @@ class WordEncoder:
         special = self.tokenizer.get_added_tokens_decoder()
         self.mark = next((i for i, token in sorted(special.items()) if not token.normalized), None)
         self.between = special[self.mark].content if self.mark is not None else None
+        self.special = _folded(pa.array([token.content for token in special.values()], pa.large_string())).to_pylist()
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+        parts = [self._letters("abc"), self._ids("."), self._letters("def"), self._ids("!?"), self._letters("xyz")]
+        self.plain = self._ids("aBc.dEf!? XYZ") == sum(parts, [])
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _letters(self, word: str) -> list[int]:
+        """The ids of small ASCII letters, which need no normalising or splitting."""
+        return [token.id for token in self.tokenizer.model.tokenize(word)]
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words; a special token between them, which no text can join to its neighbours, saves a call for each."""
+        if self.plain:
+            self.known.update((w, array("I", self._letters(w)).tobytes()) for w in words if w.isascii() and w.isalpha() and w.islower())
+            words = [w for w in words if w not in self.known]
         apart = [w for w in words if self.between is None or self.between in w]
         for word, found in zip(apart, self.tokenizer.encode_batch(apart, add_special_tokens=False), strict=True):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
@@ -72,15 +96,25 @@ class WordEncoder:
             ends = [*np.flatnonzero(ids == self.mark).tolist(), len(ids)]
             self.known.update((w, ids[a:b].tobytes()) for w, a, b in zip(part, [0, *(e + 1 for e in ends[:-1])], ends, strict=True))
 
+    def _recall(self, words: list[str]) -> list[bytes]:
+        """The ids of different words.  Words that were not met for long are forgotten."""
+        if len(self.known) > REMEMBERED:
+            self.earlier, self.known = self.known, {}
+        new = [w for w in words if w not in self.known]
+        self.known.update((w, self.earlier[w]) for w in new if w in self.earlier)
+        self._learn([w for w in new if w not in self.earlier])
+        return [self.known[w] for w in words]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, bounds): the ids of text i are ``ids[bounds[i]:bounds[i + 1]]``; null texts have none."""
-        words = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+        texts = texts.cast(pa.large_string()).fill_null("")
+        if self.plain:
+            folded = _folded(texts)
+            if not any(pc.any(pc.match_substring(folded, token)).as_py() for token in self.special):
+                texts = folded
+        words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        vocabulary = coded.dictionary.to_pylist()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self._learn(list({w for w in vocabulary if w not in self.known}))
-        ids = [self.known[w] for w in vocabulary]
+        ids = self._recall(coded.dictionary.to_pylist())
         lengths = np.array([len(x) // 4 for x in ids], np.int64)
         table = np.frombuffer(b"".join(ids), "<u4")
         at = coded.indices.to_numpy()

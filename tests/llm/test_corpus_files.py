@@ -65,6 +65,22 @@ def test_words_encode_as_whole_texts_do(tokenizer_file):
         assert ids[a:b].tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("special", ["", "<|EndOfText|> a.b x<|endoftext|>y"])
+def test_cut_words_encode_as_whole_texts_do(tokenizer_file, monkeypatch, special):
+    """Capitals, apostrophes and marks between letters; words are forgotten after every few texts."""
+    from tokenizers import Tokenizer
+
+    texts = ["Don't stop.It's 5'clock!'s", "A.b'c D\u2019\u00e9.\u00f1 \u00e9.x", "\u0130.\u0131 \u017fs.K \u212a.", "a.\u2026b!\u2026c a\x85b a\u00a0b.c", "''s.'S.'re 1a.2b",
+             "cafe\u0301.CAFE\u0301", "word_word-WORD/word (Word) [x]{y}", special]
+    monkeypatch.setattr(token_files, "REMEMBERED", 8)
+    encoder, whole = token_files.WordEncoder(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+    assert encoder.plain
+    for some in (texts, texts[:3], texts[2:], texts):
+        ids, bounds = encoder.encode(pa.array([None, *some]).slice(1))
+        for text, a, b in zip(some, bounds[:-1], bounds[1:], strict=True):
+            assert ids[a:b].tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_round_trip(spark, tokenizer_file, tmp_path):
     docs = spark.createDataFrame([(10 - i, t, i) for i, t in enumerate(TEXTS)], "doc_id long, text string, n int").repartition(3)
     token_files.write_tokens(docs, str(tmp_path / "t"), tokenizer_file, 1)
