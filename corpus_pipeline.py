@@ -5,7 +5,10 @@ stage before it kept and ``folder`` holds the other tables.  ``run`` writes the
 result of every stage to the shared folder and reads it again, so a lost executor
 never costs more than the stage it was in.
 
-The stages join on ``row_key``, which the first one adds: it also tells documents apart
+Documents may have any other columns, which stay with them.  Null and empty texts, repeated rows
+and an empty table are allowed in every stage.
+
+The stages join on ``corpus_row_key``, which the first one adds: it also tells documents apart
 whose ``doc_id`` is null or repeated.  Copies that the mix makes of a document share it.
 """
 
@@ -25,12 +28,14 @@ from saldo.llm.sharding import shard_documents
 from saldo.session import shared_dir
 
 
+#: Tells documents apart from the first stage to the last.
+ROW_KEY = "corpus_row_key"
 #: Repeated ids that are sent to every executor at most; more are joined by a shuffle.
 MOST_BROADCAST = 1_000_000
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add a unique ``row_key``: the ``doc_id`` where it is unique, and numbers above all of them for other rows.
+    """Add a unique ``corpus_row_key``: the ``doc_id`` where it is unique, and numbers above all of them for other rows.
 
     The numbers may differ each time the table is read, so store it before a join.
     """
@@ -40,11 +45,11 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     repeated = F.broadcast(repeated) if repeated.count() <= MOST_BROADCAST else repeated
     rows = docs.join(repeated, F.col("doc_id") == F.col("_repeated"), "left").withColumn("_number", F.monotonically_increasing_id())
     odd = F.col("doc_id").isNull() | F.col("_repeated").isNotNull()
-    return rows.withColumn("row_key", F.when(odd, F.col("_number") + F.lit(above)).otherwise(F.col("doc_id"))).drop("_repeated", "_number")
+    return rows.withColumn(ROW_KEY, F.when(odd, F.col("_number") + F.lit(above)).otherwise(F.col("doc_id"))).drop("_repeated", "_number")
 
 
 def _stored(docs: DataFrame) -> DataFrame:
-    return docs if "row_key" in docs.columns else with_row_key(docs).checkpoint()
+    return docs if ROW_KEY in docs.columns else with_row_key(docs).checkpoint()
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -57,30 +62,30 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Keep the document of the smallest key of each group of near-duplicates."""
     shared_dir(spark)
     docs = _stored(docs)
-    return docs.join(near_duplicates(docs, key="row_key").where(~F.col("kept")).select("row_key"), "row_key", "left_anti").select(docs.columns)
+    return docs.join(near_duplicates(docs, key=ROW_KEY).where(~F.col("kept")).select(ROW_KEY), ROW_KEY, "left_anti").select(docs.columns)
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     docs = _stored(docs)
-    return drop_leaking(docs, read(spark, folder, "benchmark"), key="row_key").select(docs.columns)
+    return drop_leaking(docs, read(spark, folder, "benchmark"), key=ROW_KEY).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source comes near its share of the words."""
     shared_dir(spark)
     docs = _stored(docs)
-    copies = mix_documents(docs, SOURCE_WEIGHTS, key="row_key").where("copies > 0")
-    copies = copies.select("row_key", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-    return docs.join(copies.select("row_key"), "row_key").select(docs.columns)
+    copies = mix_documents(docs, SOURCE_WEIGHTS, key=ROW_KEY).where("copies > 0")
+    copies = copies.select(ROW_KEY, F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return docs.join(copies.select(ROW_KEY), ROW_KEY).select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with the shard and slot of each copy."""
+    """The documents with the shard and slot of each copy, in the place of columns of these names."""
     shared_dir(spark)
     docs = _stored(docs)
-    places = shard_documents(docs, SHARDS, key="row_key").select("row_key", "shard", "slot")
-    return docs.dropDuplicates(["row_key"]).join(places, "row_key").drop("row_key")
+    places = shard_documents(docs, SHARDS, key=ROW_KEY).select(ROW_KEY, "shard", "slot")
+    return docs.drop("shard", "slot").dropDuplicates([ROW_KEY]).join(places, ROW_KEY).drop(ROW_KEY)
 
 
 STAGES = [
