@@ -60,7 +60,7 @@ class Warehouse:
         where = jvm.org.apache.hadoop.fs.Path(path)
         return where.getFileSystem(conf), where
 
-    def _exists(self, path: str) -> bool:
+    def exists(self, path: str) -> bool:
         fs, where = self._file_system(path)
         return fs.exists(where)
 
@@ -140,7 +140,7 @@ class Warehouse:
         empty = self.spark.createDataFrame([], schema_of(table)).select(*[c for c in cols if c not in parts])
         for key in sorted(wanted - present):
             folder = "/".join([path, *(f"{p}={_part_value(v)}" for p, v in zip(parts, key))])
-            if self._exists(folder):
+            if self.exists(folder):
                 empty.write.mode("overwrite").parquet(folder)
 
     # ------------------------------------------------------------ audit logs
