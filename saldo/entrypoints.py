@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 
 from saldo.constants import JANUARY, QUARTER, QUARTER_REPORT_DAYS, REPORT_DAY, SEED_DAY
 from saldo.functions.dates import report_period
+from saldo.operators.versions import account_timeline
 from saldo.plans import analytics as A
 from saldo.plans import reconciliation as C
 from saldo.plans.as_written import turnover_as_written as turnover_as_written_plan
@@ -25,11 +26,12 @@ from saldo.plans.diffs import measure_diff
 from saldo.plans.f101 import MEASURES, REPORT_COLUMNS, REPORT_KEYS, f101_as_written as f101_as_written_plan
 from saldo.plans.f101 import f101_period, side_totals
 from saldo.plans.turnover import TURNOVER_COLUMNS, turnover
-from saldo.session import apply_ledger_conf
+from saldo.session import apply_ledger_conf, checkpointed
 from saldo.sources import feeds as feed_rules
 from saldo.sources.feeds import Feeds
+from saldo.sources.specs import SPECS
 from saldo.warehouse import jobs
-from saldo.warehouse.loads import StoredFeeds, load_usable_rows
+from saldo.warehouse.loads import StoredFeeds, load_rows, load_usable_rows
 from saldo.warehouse.report_files import export_report, import_report_files, import_report_rows
 from saldo.warehouse.store import Warehouse
 
@@ -170,10 +172,11 @@ def fill_f101_report(spark, feed_dir, report_day: date = REPORT_DAY, warehouse=N
 def fill_f101_range(spark, feed_dir, report_days=QUARTER_REPORT_DAYS, warehouse=None):
     """Form 101 for several report dates on marts filled once for the whole span."""
     f, wh = _setup(spark, feed_dir, warehouse)
-    return _close_periods(wh, f, report_days)
+    return close_periods(wh, f, report_days)
 
 
-def _close_periods(wh, f, report_days):
+def close_periods(wh, f, report_days):
+    """Marts from the opening balance to the last period of ``report_days``, and their reports."""
     periods = [report_period(r) for r in report_days]
     lo, hi = min(p[0] for p in periods), max(p[1] for p in periods)
     _balances_from_seed(wh, f, lo, hi)
@@ -184,7 +187,20 @@ def load_and_close_quarter(spark, feed_dir, report_days=QUARTER_REPORT_DAYS, war
     """Load the usable rows of all feeds, set the others aside, and fill marts and reports from the loaded tables."""
     f, wh = _setup(spark, feed_dir, warehouse)
     load_usable_rows(wh, f)
-    return _close_periods(wh, StoredFeeds(wh), report_days)
+    return close_periods(wh, StoredFeeds(wh), report_days)
+
+
+def apply_delivery(wh: Warehouse, rows: dict, report_days=QUARTER_REPORT_DAYS):
+    """Load a further delivery of clean rows by feed name, and restate the marts and reports that rest on the loaded tables.
+
+    Returns the report figures that changed: (from_date, line, measure, old_value, new_value).
+    """
+    wanted = F.col("to_date").isin(*[report_period(r)[1] for r in report_days])
+    before = checkpointed(wh.read(jobs.F101_MART).where(wanted))
+    for name, batch in rows.items():
+        load_rows(wh, batch, SPECS[name])
+    after = close_periods(wh, StoredFeeds(wh), report_days)
+    return measure_diff(before, after, ["from_date", *REPORT_KEYS], MEASURES, ("old_value", "new_value"))
 
 
 def month_close(spark, feed_dir, report_day: date = date(2018, 3, 1), warehouse=None):
@@ -475,3 +491,27 @@ def revalue_foreign_balances(spark, feed_dir, report_days=QUARTER_REPORT_DAYS):
     ends = [report_period(r)[1] for r in report_days]
     t, seed, b = _standard_marts(f, QUARTER[0], max(ends))
     return C.revaluation(f.accounts, b, f.rates, ends)
+
+
+def account_version_timeline(spark, feed_dir):
+    """One timeline per account in which each day has at most one version."""
+    return account_timeline(_feeds(spark, feed_dir).accounts)
+
+
+def average_daily_balances(spark, feed_dir, lo: date = QUARTER[0], hi: date = QUARTER[1]):
+    """Average, lowest and highest daily balance per account and month."""
+    f = _feeds(spark, feed_dir)
+    return C.average_balances(_standard_marts(f, lo, hi)[2])
+
+
+def balance_gap_causes(spark, feed_dir, lo: date = QUARTER[0], hi: date = QUARTER[1]):
+    """Why assets and liabilities drifted apart, day by day."""
+    f = _feeds(spark, feed_dir)
+    t, seed, b = _standard_marts(f, lo, hi)
+    return C.gap_causes(f.accounts, seed.unionByName(b), t, lo, hi)
+
+
+def reconcile_f101_files(spark, feed_dir, report_days=QUARTER_REPORT_DAYS, warehouse=None):
+    """Figures of the report files awaiting import that differ from the reports of the ledger."""
+    f, wh = _setup(spark, feed_dir, warehouse)
+    return C.sent_reports(import_report_rows(wh, f.raw("f101_csv_rows")), fill_f101_range(spark, feed_dir, report_days, wh))

@@ -98,6 +98,27 @@ def account_days(accounts: DataFrame, lo: date, hi: date) -> DataFrame:
     return iv.select(F.explode(F.sequence("valid_from", "valid_to")).alias("on_date"), *accounts.columns)
 
 
+def account_timeline(accounts: DataFrame) -> DataFrame:
+    """One row per account and longest run of days on which the same version counts: the valid one with the latest start.
+
+    Adds ``valid_from`` and ``valid_to``, both included.  Days without a valid version belong to no
+    run.  Versions cut the time of their account into spans, so no row is made per day and
+    far dates cost nothing.
+    """
+    v = accounts.where(F.col("data_actual_date") <= F.col("data_actual_end_date"))
+    by_time = Window.partitionBy("account_rk").orderBy("valid_from")
+    cuts = v.select("account_rk", F.explode(F.array("data_actual_date", F.date_add("data_actual_end_date", 1))).alias("valid_from")).distinct()
+    spans = cuts.withColumn("valid_to", F.date_sub(F.lead("valid_from").over(by_time), 1)).where("valid_to is not null")
+    covered = spans.join(v, "account_rk").where(F.col("valid_from").between(F.col("data_actual_date"), F.col("data_actual_end_date")))
+    counts = latest_per_key(covered, ["account_rk", "valid_from", "valid_to"], "data_actual_date")
+    follows = (F.lag("data_actual_date").over(by_time) == F.col("data_actual_date")) & (F.date_add(F.lag("valid_to").over(by_time), 1) == F.col("valid_from"))
+    runs = counts.withColumn("_new", (~F.coalesce(follows, F.lit(False))).cast("int")).withColumn("_run", F.sum("_new").over(by_time))
+    others = [c for c in accounts.columns if c != "account_rk"]
+    return runs.groupBy("account_rk", "_run").agg(
+        F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to"), F.first(F.struct(*others)).alias("_v")
+    ).select("account_rk", "valid_from", "valid_to", *[F.col(f"_v.{c}").alias(c) for c in others])
+
+
 def version_days_open(df: DataFrame, start: str, end: str, lo: date, hi: date, keys: list[str]) -> DataFrame:
     """Explode versions with an open (NULL) end over the days of [lo, hi] they cover."""
     span = day_spine(F.col(start), F.coalesce(F.col(end), F.lit(hi)), lo, hi)

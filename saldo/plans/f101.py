@@ -83,41 +83,48 @@ def _balance_on(balances: DataFrame, day: date, name: str) -> DataFrame:
     )
 
 
-def f101_period(accounts: DataFrame, ledger: DataFrame, balances: DataFrame, turnover: DataFrame,
-                report_day: date) -> DataFrame:
-    """Form 101 rows of the period of ``report_day`` (standard reading).
+def period_facts(balances: DataFrame, turnover: DataFrame, periods: list[tuple[date, date]]) -> DataFrame:
+    """Opening and closing balance and summed turnover per account and period (account_rk, from_date, to_date).
 
-    Each account counts once; its turnover is summed over the period before
-    joining, so balances are not repeated per turnover day.
+    Every row of the two marts is read once and counted in each period that it belongs to, however the periods overlap.
     """
-    lo, hi = report_period(report_day)
-    acc = account_mapping(accounts, ledger, lo, hi).select(
-        "account_rk", "chapter", "ledger_account", F.col("char_type").alias("characteristic"),
-        is_rouble(F.col("currency_code")).alias("_rub"),
-    )
-    t = (
-        turnover.where(F.col("on_date").between(F.lit(lo), F.lit(hi)))
-        .groupBy(F.col("account_rk").alias("_ta"))
-        .agg(F.sum("debet_amount_rub").alias("_deb"), F.sum("credit_amount_rub").alias("_cre"))
-    )
-    b_in = _balance_on(balances, lo - timedelta(days=1), "_bin")
-    b_out = _balance_on(balances, hi, "_bout")
-    x = (
-        acc.join(t, acc["account_rk"] == t["_ta"], "left")
-        .join(b_in, acc["account_rk"] == b_in["_bin_a"], "left")
-        .join(b_out, acc["account_rk"] == b_out["_bout_a"], "left")
-    )
-    out = x.groupBy(*REPORT_KEYS).agg(
-        *report_measures(F.col("_rub"), F.col("_bin"), F.col("_deb"), F.col("_cre"), F.col("_bout"))
-    )
-    return out.select(F.lit(lo).alias("from_date"), F.lit(hi).alias("to_date"), *REPORT_KEYS, *MEASURES)
+    spans = F.array(*[F.struct(F.lit(lo).alias("from_date"), F.lit(hi).alias("to_date")) for lo, hi in periods])
+    day, before = F.col("on_date"), lambda p: F.date_sub(p["from_date"], 1)
+    wanted = reduce(Column.__or__, [day.between(F.lit(lo), F.lit(hi)) for lo, hi in periods])
+    ends = {d for lo, hi in periods for d in (lo - timedelta(days=1), hi)}
+    moved = turnover.where(wanted).select(
+        "account_rk", F.explode(F.filter(spans, lambda p: day.between(p["from_date"], p["to_date"]))).alias("p"),
+        F.col("debet_amount_rub").alias("_deb"), F.col("credit_amount_rub").alias("_cre"))
+    held = balances.where(day.isin(*ends)).select(
+        "on_date", "account_rk", F.explode(F.filter(spans, lambda p: (day == before(p)) | (day == p["to_date"]))).alias("p"), "balance_out_rub")
+    held = held.select("account_rk", "p", F.when(day == before(F.col("p")), F.col("balance_out_rub")).alias("_bin"),
+                       F.when(day == F.col("p.to_date"), F.col("balance_out_rub")).alias("_bout"))
+    return moved.unionByName(held, allowMissingColumns=True).groupBy("account_rk", "p").agg(
+        F.max("_bin").alias("_bin"), F.sum("_deb").alias("_deb"), F.sum("_cre").alias("_cre"), F.max("_bout").alias("_bout")
+    ).select("account_rk", "p.from_date", "p.to_date", "_bin", "_deb", "_cre", "_bout")
 
 
 def f101_periods(accounts: DataFrame, ledger: DataFrame, balances: DataFrame, turnover: DataFrame,
                  report_days) -> DataFrame:
-    """Form 101 for several report dates; each period reads only its own date slice."""
-    parts = [f101_period(accounts, ledger, balances, turnover, r) for r in report_days]
-    return reduce(DataFrame.unionByName, parts)
+    """Form 101 rows of the periods of several report dates (standard reading).
+
+    Each account counts once a period; its turnover is summed before joining, so balances
+    are not repeated per turnover day.
+    """
+    periods = sorted({report_period(r) for r in report_days})
+    mapped = [account_mapping(accounts, ledger, lo, hi).select(
+        F.lit(lo).alias("from_date"), F.lit(hi).alias("to_date"), "account_rk", "chapter", "ledger_account",
+        F.col("char_type").alias("characteristic"), is_rouble(F.col("currency_code")).alias("_rub")) for lo, hi in periods]
+    x = reduce(DataFrame.unionByName, mapped).join(period_facts(balances, turnover, periods), ["account_rk", "from_date", "to_date"], "left")
+    return x.groupBy("from_date", "to_date", *REPORT_KEYS).agg(
+        *report_measures(F.col("_rub"), F.col("_bin"), F.col("_deb"), F.col("_cre"), F.col("_bout"))
+    ).select(*REPORT_COLUMNS)
+
+
+def f101_period(accounts: DataFrame, ledger: DataFrame, balances: DataFrame, turnover: DataFrame,
+                report_day: date) -> DataFrame:
+    """Form 101 rows of the period of ``report_day``."""
+    return f101_periods(accounts, ledger, balances, turnover, [report_day])
 
 
 def f101_as_written(accounts: DataFrame, ledger: DataFrame, balances: DataFrame, turnover: DataFrame,
