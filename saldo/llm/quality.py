@@ -45,7 +45,7 @@ def text_statistics(text: Column) -> dict[str, Column]:
         "digits": _share(text, r"\p{N}"),
         "stops": _share(text, ".,;:"),
         "bars": F.length(F.regexp_replace(text, r"[^|]+", "")) / n,
-        "marks": _share(text, r"!?*#$%&|<>{}=\\[\\]/_~^+@"),
+        "marks": _share(text, r"!?*#$%&|<>{}=\[\]/_~^+@"),
     }
 
 
