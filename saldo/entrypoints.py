@@ -495,7 +495,7 @@ def revalue_foreign_balances(spark, feed_dir, report_days=QUARTER_REPORT_DAYS):
 
 def account_version_timeline(spark, feed_dir):
     """One timeline per account in which each day has at most one version."""
-    return account_timeline(_feeds(spark, feed_dir).accounts)
+    return account_timeline(_feeds(spark, feed_dir).accounts).drop("data_actual_end_date")
 
 
 def average_daily_balances(spark, feed_dir, lo: date = QUARTER[0], hi: date = QUARTER[1]):

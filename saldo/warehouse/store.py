@@ -152,7 +152,7 @@ class Warehouse:
     def log_etl_tasks(self, dag_id: str, tasks: list[tuple[str, str, int]], start: datetime | None, end: datetime | None) -> DataFrame:
         """Log (task, status, records) of each task; returns these rows."""
         rows = [(uuid.uuid4().hex, dag_id, task, start, end, status, int(records)) for task, status, records in tasks]
-        df = self.spark.createDataFrame(rows, schema_of("logs.etl_log"))
+        df = self.spark.createDataFrame(rows, schema_of("logs.etl_log")).coalesce(1)
         self.append(df, "logs.etl_log")
         return df.select("task_id", "status", "records_processed")
 
@@ -161,7 +161,7 @@ class Warehouse:
         now = datetime.now()
         items = days if days is not None else [None]
         rows = [(uuid.uuid4().hex, process, now, status, f"{details}{d.isoformat() if d else ''}") for d in items]
-        self.append(self.spark.createDataFrame(rows, schema_of("logs.process_log")), "logs.process_log")
+        self.append(self.spark.createDataFrame(rows, schema_of("logs.process_log")).coalesce(1), "logs.process_log")
 
 
 def _part_value(v) -> str:
