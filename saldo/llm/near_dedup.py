@@ -6,9 +6,10 @@ each starting at another place of the signature.  Texts that agree on the first
 ``DEPTH`` values of an order form a region and are compared by signature with the
 ``REACH`` texts before them.  In a crowded region these are the texts with the
 longest common prefix, so the depth at which texts meet adapts to the region.
+An order is cut into tasks by size, also within a region.
 Candidates are confirmed on their full shingle sets, and links are joined to groups.
 
-Texts of regions with more than ``REACH`` texts also meet by their rarest shingles: two
+Texts of regions with more than ``REACH`` texts, or cut between tasks, also meet by their rarest shingles: two
 sets can only be similar enough if they share one of those (Xiao et al., "Efficient
 Similarity Joins for Near Duplicate Detection", 2008).  This finds all links between
 the groups so far, however large a family of texts from one template is.
@@ -67,28 +68,34 @@ def _features(batches, size: int):
 
 
 def _windows(batches, columns: tuple[str, ...]):
-    """Slices of a region: the columns and the index of the first text that is new to the window.
+    """Slices of a region: the columns, the index of the first text that is new to the window, and whether some meet others elsewhere.
 
     Rows come sorted by (region, rolled signature).  Each text is new once and sees the ``REACH`` texts
-    before it and those after it in its slice.  A slice with ``REACH`` texts before the new ones is of a
-    larger region; each text of such a region is in one of these.
+    before it and those after it in its slice.  Texts have others elsewhere if their region is larger than that,
+    or is the first or last one here, which may go on in another task.  Each such text is in a slice marked so.
     """
-    held = None
+    held = border = None
     for batch in batches:
+        if not len(batch):
+            continue
         rows = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("region", *columns)]
         new = 0 if held is None else len(held[0])
         rows = rows if held is None else [np.concatenate(x) for x in zip(held, rows, strict=True)]
         region = rows[0]
+        border = region[0] if border is None else border
         starts = np.append(np.flatnonzero(np.append(True, region[1:] != region[:-1])), len(region))
         for lo, hi in zip(starts[:-1], starts[1:], strict=True):
             at = max(lo, new)
-            while at < hi and hi - lo > 1:
+            first = region[lo] == border
+            while at < hi and (first or hi - lo > 1):
                 back = max(lo, at - REACH)
                 to = min(hi, lo + REACH if at < lo + REACH else at + REACH)
-                yield [x[back:to] for x in rows[1:]], at - back
+                yield [x[back:to] for x in rows[1:]], at - back, first or at - back == REACH
                 at = to
         keep = max(starts[-2], len(region) - REACH)
         held = [x[keep:] for x in rows]
+    if held is not None:
+        yield held[1:], len(held[0]), True
 
 
 def _batched(pairs, most: int = 100_000):
@@ -107,12 +114,12 @@ def _batched(pairs, most: int = 100_000):
 def _candidates(batches, least: float):
     """Pairs of ids whose signatures are alike; of a crowd some pairs.
 
-    Each text of a crowd or of a region larger than the window comes with itself, too.
+    Each text of a crowd, or that has others of its region outside the window, comes with itself, too.
     """
     # An estimate this low comes from a pair over the limit with a probability of about 1e-5.
     enough = VALUES * (least - 4.3 * (least * (1 - least) / VALUES) ** 0.5)
-    for (ids, n, signs), new in _windows(batches, ("id", "n", "sign")):
-        if new == REACH:
+    for (ids, n, signs), new, elsewhere in _windows(batches, ("id", "n", "sign")):
+        if elsewhere:
             yield ids, ids
         signs = np.frombuffer(b"".join(signs), ">u2").reshape(-1, VALUES)
         alike = np.zeros((len(signs) - new, len(signs)), np.int16)
@@ -150,8 +157,8 @@ def _shared(sets: list[np.ndarray], new: int, columns: int = 1 << 14) -> np.ndar
 
 def _crowd_links(batches, least: int):
     """Confirmed links between different groups, one for each text and other group."""
-    for (ids, groups, sets), new in _windows(batches, ("id", "group", "shingles")):
-        if (groups == groups[0]).all():
+    for (ids, groups, sets), new, _ in _windows(batches, ("id", "group", "shingles")):
+        if new == len(ids) or (groups == groups[0]).all():
             continue
         sets = [np.frombuffer(s, np.uint64) for s in sets]
         size, shared = np.array([len(s) for s in sets]), _shared(sets, new)
@@ -235,7 +242,7 @@ def _forest(sets: DataFrame, more: DataFrame | None = None) -> DataFrame:
     trees = trees.select("id", "n", "sign", turned.alias("turned"), F.xxhash64("o", F.substring(turned, 1, step)).alias("region"))
     if more is not None:
         trees = trees.drop("n", "sign").join(more, "id")
-    return trees.repartition("region").sortWithinPartitions("region", "turned", "id").drop("turned")
+    return trees.repartitionByRange("region", "turned", "id").sortWithinPartitions("region", "turned", "id").drop("turned")
 
 
 def _grouped(bodies: DataFrame, groups: DataFrame) -> DataFrame:
@@ -250,8 +257,29 @@ def near_duplicates(docs: DataFrame, size: int = 5, least: int = 80, key: str =
     document.  Words end at white space, A-Z count as a-z.  A text with fewer than
     ``size`` words has one shingle, all its words; null texts and texts without words
     have none and stay alone.  Other columns are not read.
+
+    Rows with the same key are documents of their own, and all of them are kept if their key is the smallest of
+    their group.  Rows without a key are kept only in groups without any key; ``component_id`` is null there.
     """
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    repeated = texts.groupBy("id").count().where("id is null or count > 1").select(F.col("id").alias("name")).checkpoint()
+    if repeated.isEmpty():
+        return _groups(texts, size, least).toDF(key, "n_shingles", "component_id", "kept")
+    # Rows without a key of their own are stored with numbers above all keys.
+    above = (texts.agg(F.max("id")).first()[0] or 0) + 1
+    same = F.col("id").eqNullSafe(F.col("name"))
+    numbered = texts.join(repeated, same, "left_semi").select((F.monotonically_increasing_id() + above).alias("id"), F.col("id").alias("name"), "text").checkpoint()
+    found = _groups(texts.join(repeated, same, "left_anti").unionAll(numbered.select("id", "text")), size, least).drop("kept")
+    found = found.join(numbered.select("id", "name"), "id", "left").withColumn("name", F.when(F.col("id") < above, F.col("id")).otherwise(F.col("name"))).checkpoint()
+    # Groups that such a row may give a smaller key.
+    low = found.where(F.col("id") >= above).groupBy("component_id").agg(F.min("name").alias("low"))
+    least_key = F.least(F.when(F.col("component_id") < above, F.col("component_id")), "low")
+    return found.join(low, "component_id", "left").select(
+        F.col("name").alias(key), "n_shingles", least_key.alias("component_id"), least_key.eqNullSafe(F.col("name")).alias("kept"))
+
+
+def _groups(texts: DataFrame, size: int, least: int) -> DataFrame:
+    """(id, n_shingles, component_id, kept) of texts (id, text) with unique ids."""
     seen = texts.mapInArrow(lambda b: _features(b, size), "id long, n long, one long, two long, sign binary").checkpoint()
     full = seen.where("n > 0")
     sets = full.groupBy("n", "one", "two").agg(F.min("id").alias("first"), F.first("sign").alias("sign")).checkpoint()
@@ -271,5 +299,5 @@ def near_duplicates(docs: DataFrame, size: int = 5, least: int = 80, key: str =
     of = sets.join(groups, "first", "left").select("n", "one", "two", F.coalesce("group", "first").alias("group"))
     component = F.coalesce("group", "id")
     return seen.join(of, ["n", "one", "two"], "left").select(
-        F.col("id").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"),
+        "id", F.col("n").alias("n_shingles"), component.alias("component_id"),
         (component == F.col("id")).alias("kept"))
