@@ -119,13 +119,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, key: s
     for clean documents.  Keys are integers.  Items of fewer than ``TILE`` words
     can't be told from chance and are left out, as are null ids and texts of either table; repeated rows
     are found once for each copy of the document.  Each document is read once per slice
-    of the benchmark and never shuffled.
+    of the benchmark and never shuffled.  The pairs of a slice are stored before the next one is read,
+    so only one slice is held at a time.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("text is not null")
     schema = "id long, item long, words long, covered long, tiles long"
     found = None
     for items in _slices(benchmark, item, item_text):
-        part = texts.mapInArrow(lambda b, items=items: _leaks(b, items, least), schema)
+        part = texts.mapInArrow(lambda b, items=items: _leaks(b, items, least), schema).checkpoint()
         found = part if found is None else found.unionAll(part)
     if found is None:
         found = texts.sparkSession.createDataFrame([], schema)
