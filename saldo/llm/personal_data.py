@@ -9,7 +9,10 @@ Their spans are reported under a kind of their own, ``likely_...``.
 
 Potentials are learned from the patterns' own matches by pseudo-likelihood (after
 Sutton and McCallum, "Collective Segmentation and Labeling of Distant Entities in
-Information Extraction", 2004).
+Information Extraction", 2004).  Patterns label by a token's looks alone, so looks would
+explain every label and the links nothing.  Each token is therefore learned from three times: whole,
+with its looks hidden, and with its neighbours hidden too (after Sutton, Sindelar and McCallum, "Reducing Weight
+Undertraining in Structured Discriminative Learning", 2006).
 """
 
 from __future__ import annotations
@@ -62,9 +65,10 @@ def find_patterns(text: str) -> list[tuple[int, int, int]]:
 
 
 def _measures(token: str) -> list[float]:
-    digits = len(_DIGITS.sub("", token))
+    number = _DIGITS.sub("", token)
+    digits = len(number)
     return [1.0, "@" in token, token.count(".") == 3, "+" in token, "-" in token, any(c.isalpha() for c in token),
-            *(lo <= digits <= hi for lo, hi in ((0, 3), (4, 7), (8, 15), (16, 19), (20, math.inf)))]
+            token.isdigit(), 16 <= digits <= 19 and _luhn(number), *(lo <= digits <= hi for lo, hi in ((0, 3), (4, 7), (8, 15), (16, 19), (20, math.inf)))]
 
 
 def _same(token: str) -> str:
@@ -129,7 +133,7 @@ def _neighbours(n: int, labels: np.ndarray, edges: list) -> np.ndarray:
 
 
 def _examples(batches):
-    """Tokens as (measures, labels of neighbours, own label), equal ones counted once per batch."""
+    """Tokens as (measures, labels of neighbours, own label), whole and in part, equal ones counted once per batch."""
     for batch in batches:
         seen: dict[tuple, int] = {}
         for text in batch.column(0).to_pylist():
@@ -137,21 +141,27 @@ def _examples(batches):
             if rows:
                 y = np.array(labels)
                 sides = np.minimum(np.hstack([_neighbours(len(y), y, near), _neighbours(len(y), y, skip)]), 2)
-                for row in np.hstack([np.array(rows, float), sides, y[:, None]]).astype(int).tolist():
+                whole = np.hstack([np.array(rows, float), sides, y[:, None]])
+                hidden = [np.where(np.arange(whole.shape[1]) < known, 0, whole) for known in (len(rows[0]), len(rows[0]) + LABELS)]
+                for row in np.vstack([whole, *hidden]).astype(int).tolist():
                     seen[tuple(row)] = seen.get(tuple(row), 0) + 1
         yield pa.RecordBatch.from_arrays([pa.array(list(map(list, seen)), pa.list_(pa.int32())), pa.array(list(seen.values()), pa.int64())], ["x", "n"])
 
 
-def learn_potentials(docs: DataFrame, key: str = "doc_id", text: str = "text") -> np.ndarray:
-    """Weights (measures and neighbours' labels, labels) by pseudo-likelihood on up to about ``SAMPLE`` documents."""
-    every = max(1, docs.count() // SAMPLE)
+def learn_potentials(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_size: int = SAMPLE) -> np.ndarray:
+    """Weights (measures and neighbours' labels, labels) by pseudo-likelihood on about ``sample_size`` documents or all, if fewer."""
+    every = max(1, docs.count() // sample_size)
     sample = docs.where(F.pmod(F.xxhash64(key), F.lit(every)) == 0).where(F.col(text).rlike("[0-9@]")).select(text)
     # Different examples are few: counts of small numbers.
     seen = sample.mapInArrow(_examples, "x array<int>, n long").groupBy("x").agg(F.sum("n").alias("n")).orderBy("x").toPandas()
-    width = len(_measures("")) + 2 * LABELS
     if not len(seen):
-        return np.zeros((width, LABELS))
-    data, n = np.array(seen["x"].tolist(), float), seen["n"].to_numpy(float)
+        return np.zeros((len(_measures("")) + 2 * LABELS, LABELS))
+    return fit(np.array(seen["x"].tolist(), float), seen["n"].to_numpy(float))
+
+
+def fit(data: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Logistic weights of the labels in the last column, each row counted ``n`` times."""
+    width = data.shape[1] - 1
     x, y, w = data[:, :-1], np.eye(LABELS)[data[:, -1].astype(int)], np.zeros((width, LABELS))
     pace = np.zeros_like(w)
     for _ in range(500):
@@ -194,15 +204,15 @@ def _found(batches, weights: np.ndarray):
                                          ["id", *KINDS, "base", "spans"])
 
 
-def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_size: int = SAMPLE) -> DataFrame:
     """Spans of personal data in each whole text.
 
     Returns one row per row of ``docs``: (key, n_email, n_ip, n_card, n_phone, base, spans).
     The counts and ``base`` are those of the patterns; ``spans`` adds what the random field found.
     Spans read ``kind:start:end`` in code points, end exclusive, joined by commas.  Null and empty texts
-    have none.  Other columns are not read.
+    have none.  Other columns are not read.  The random field is fitted on about ``sample_size`` documents.
     """
-    weights = learn_potentials(docs, key, text)
+    weights = learn_potentials(docs, key, text, sample_size)
     # Texts without a digit or @ sign hold nothing to find, so they are not sent to Python.
     rows = docs.select(F.col(key).alias("id"), F.when(F.col(text).rlike("[0-9@]"), F.col(text)).alias("text"))
     found = rows.mapInArrow(lambda b: _found(b, weights), f"id {docs.schema[key].dataType.simpleString()}, email long, ip long, card long, phone long, base string, spans string")

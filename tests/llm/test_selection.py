@@ -124,6 +124,32 @@ def test_all_pairs_of_a_large_template_family_are_found(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: i % pairs for i in range(2 * pairs)}
 
 
+def test_near_duplicates_without_a_key_of_their_own(spark):
+    rng = random.Random(11)
+    a, b, c, d = (words(rng, 30) for _ in range(4))
+    rows = [(3, a, None), (3, b, None), (2, b + " more", None), (9, c, None), (1, a, None), (None, c, None), (None, d, None), (None, d, None), (None, None, None),
+            (4, a, None), (4, a, None), (5, "x", None), (5, "x", None)]
+    got = near_dedup.near_duplicates(frame(spark, rows)).select("doc_id", "component_id", "kept").collect()
+    want = [(3, 1, False), (3, 2, False), (2, 2, True), (9, 9, True), (1, 1, True), (None, 9, False), *[(None, None, True)] * 3, *[(4, 1, False)] * 2, *[(5, 5, True)] * 2]
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))
+
+
+def test_regions_cut_between_tasks_lose_no_pair(spark):
+    rng = random.Random(12)
+    base = [f"w{k}" for k in range(60)]
+    rows = [(i, " ".join(base + [f"p{i % 400}-{k}" for k in range(3)] + [f"t{i}-{k}" for k in range(7)]), None) for i in range(800)]
+    rng.shuffle(rows)
+    before = spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.shuffle.partitions", 16)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        got = near_dedup.near_duplicates(frame(spark, rows), size=1).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before[0])
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before[1])
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 400 for i in range(800)}
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(6)
     base = rng.normal(size=(40, 16))
@@ -158,6 +184,15 @@ def test_tiling_finds_reordered_passages(spark):
     assert decontaminate.find_leaks(frame(spark, rows), items.limit(0)).count() == 0
 
 
+def test_a_benchmark_of_many_slices(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "SLICE_WORDS", 60)
+    rng = random.Random(13)
+    items = [(i, words(rng, 20)) for i in range(12)]
+    rows = [(i, words(rng, 9) + " " + text + " end", None) for i, text in items] + [(99, words(rng, 90), None)]
+    got = decontaminate.find_leaks(frame(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(tuple(r) for r in got) == [(i, i, 20, 20, 1) for i in range(12)]
+
+
 def test_tiles_do_not_overlap():
     item, doc = np.array([1, 2, 3, 4, 5, 6, 7, 8], np.uint64), np.array([1, 2, 3, 4, 5, 6, 9, 3, 4, 5, 6, 7, 8], np.uint64)
     assert decontaminate.tiles(item, doc, 2) in ([(0, 0, 6), (6, 11, 2)], [(2, 7, 6), (0, 0, 2)])
@@ -192,6 +227,25 @@ def test_a_label_reaches_another_spelling_across_prose():
     assert personal_data.label_tokens(text, base, weights) == [(0, len(text) - 14, len(text))]
 
 
+def test_repeats_carry_labels_that_looks_alone_do_not(spark):
+    """On made-up addresses and numbers: a name counts only after its address, failed card numbers never."""
+    rng = random.Random(14)
+    address = lambda: f"{rng.choice(['ann', 'bo', 'cy'])}.{rng.randrange(10, 99)}@mail{rng.randrange(9)}.example.com"
+    phone = lambda: f"+1407555{rng.randrange(1000, 9999)}"
+    host = lambda: ".".join(str(rng.randrange(10, 250)) for _ in range(4))
+    card = lambda: rng.choice(["4111111111111111", "4012888888881881", "5555555555554444"])
+    rows = []
+    for i in range(300):
+        one = rng.choice([address, phone, host, card])()
+        rows.append((i, f"Ask {one} first, " + "plain prose " * 20 + f"then {one} or v{i} of {rng.randrange(10**15, 10**16)}.", None))
+    prose = " " + "plain prose " * 20
+    rows += [(900, "Ask dee.16@mail8.example.com." + prose + "dee.16 answered", None), (901, prose + "dee.16 answered", None),
+             (902, "No 4111111111111112 here", None)]
+    got = {r.doc_id: [(s.split(":")[0], rows[300 + r.doc_id - 900][1][slice(*map(int, s.split(":")[1:]))]) for s in r.spans.split(",") if s.startswith("likely")]
+           for r in personal_data.find_personal_data(frame(spark, rows)).where("doc_id >= 900").collect()}
+    assert got == {900: [("likely_email", "dee.16")], 901: [], 902: []}
+
+
 def test_personal_data_rows(spark):
     rows = [(1, PERSONAL, None), (2, None, None), (3, "", None), (4, "no digits " * 9000, None), (5, "\U0001f600 a@b.c", None), (5, "\U0001f600 a@b.c", None)]
     got = personal_data.find_personal_data(frame(spark, rows)).orderBy("doc_id").collect()
