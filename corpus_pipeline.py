@@ -30,10 +30,16 @@ from saldo.session import shared_dir
 
 #: Tells documents apart from the first stage to the last.
 ROW_KEY = "corpus_row_key"
-#: Repeated ids that are sent to every executor at most; more are joined by a shuffle.
+#: Ids that are sent to every executor at most; more are joined by a shuffle.
 MOST_BROADCAST = 1_000_000
 
 
+def _stored_ids(ids: DataFrame) -> DataFrame:
+    """The ids, stored; few of them are joined without a shuffle of the documents."""
+    ids = ids.checkpoint()
+    return F.broadcast(ids) if ids.count() <= MOST_BROADCAST else ids
+
+
 def with_row_key(docs: DataFrame) -> DataFrame:
     """Add a unique ``corpus_row_key``: the ``doc_id`` where it is unique, and numbers above all of them for other rows.
 
@@ -41,8 +47,7 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     """
     ids = docs.groupBy("doc_id").agg(F.count("*").alias("n"))
     above = (docs.agg(F.max("doc_id")).first()[0] or 0) + 1
-    repeated = ids.where("n > 1 and doc_id is not null").select(F.col("doc_id").alias("_repeated")).checkpoint()
-    repeated = F.broadcast(repeated) if repeated.count() <= MOST_BROADCAST else repeated
+    repeated = _stored_ids(ids.where("n > 1 and doc_id is not null").select(F.col("doc_id").alias("_repeated")))
     rows = docs.join(repeated, F.col("doc_id") == F.col("_repeated"), "left").withColumn("_number", F.monotonically_increasing_id())
     odd = F.col("doc_id").isNull() | F.col("_repeated").isNotNull()
     return rows.withColumn(ROW_KEY, F.when(odd, F.col("_number") + F.lit(above)).otherwise(F.col("doc_id"))).drop("_repeated", "_number")
@@ -62,7 +67,8 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Keep the document of the smallest key of each group of near-duplicates."""
     shared_dir(spark)
     docs = _stored(docs)
-    return docs.join(near_duplicates(docs, key=ROW_KEY).where(~F.col("kept")).select(ROW_KEY), ROW_KEY, "left_anti").select(docs.columns)
+    copies = _stored_ids(near_duplicates(docs, key=ROW_KEY).where(~F.col("kept")).select(ROW_KEY))
+    return docs.join(copies, ROW_KEY, "left_anti").select(docs.columns)
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
