@@ -4,7 +4,8 @@ from datetime import date
 from decimal import Decimal
 
 from saldo.constants import ASSET, LIABILITY
-from saldo.plans.balances import balances_between
+from saldo.plans.balances import balance_spans, balances_between
+from saldo.plans.reconciliation import gap_causes
 from saldo.warehouse.tables import BALANCE, TURNOVER, _ddl
 
 LO, HI = date(2018, 1, 1), date(2018, 1, 9)
@@ -22,3 +23,13 @@ def test_days_are_made_after_the_last_shuffle(spark):
         (1, 10, 20), (2, 15, 25), (3, 15, 25), (4, 18, 28), (5, 18, 28), (6, 18, 28), (8, 1, 1), (9, None, None)]
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Generate explode") < plan.index("Exchange")
+
+
+def test_gap_causes_add_up_for_an_account_that_opens_with_a_balance(spark):
+    # The account has a supplied balance, but no valid version before the first day.
+    accounts = spark.createDataFrame([(1, LO, HI, ASSET)], "account_rk long, data_actual_date date, data_actual_end_date date, char_type string")
+    seed = spark.createDataFrame([(date(2017, 12, 31), 1, Decimal(10), Decimal(20))], _ddl(BALANCE))
+    turnover = spark.createDataFrame([], _ddl(TURNOVER))
+    first, *others = gap_causes(accounts, seed, balance_spans(seed, accounts, turnover, LO, HI), turnover, LO, HI).orderBy("on_date").collect()
+    assert tuple(map(int, first[1:])) == (20, 20, 0, 0, 0, 20)
+    assert [tuple(map(int, r[1:])) for r in others] == [(20, 0, 0, 0, 0, 0)] * 8
