@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saldo.session import shuffles_freed
+
 
 def _hang(links: DataFrame, above: bool) -> DataFrame:
     """links: (a, b) with a > b."""
@@ -36,10 +38,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     Only nodes with a link to another node are returned; rows with a null are ignored.
     """
     a, b = (F.col(c) for c in links.columns[:2])
-    links = links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint()
-    before = None
-    while (now := _state(links)) != before:
-        before = now
-        links = _hang(_hang(links, above=True), above=False).checkpoint()
+    with shuffles_freed(links.sparkSession):
+        links = links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint()
+        before = None
+        while (now := _state(links)) != before:
+            before = now
+            links = _hang(_hang(links, above=True), above=False).checkpoint()
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(roots)
