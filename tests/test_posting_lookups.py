@@ -44,3 +44,16 @@ def test_each_account_day_meets_the_latest_of_its_overlapping_versions_without_b
         (3, 1, 7, 3), (4, 1, 8, 8), (6, 1, 7, 6), (10, 1, None, 10)]
     above = looked_up[0][:looked_up[0].index("Join LeftOuter")]
     assert "Aggregate" not in above
+
+
+def test_sums_of_some_accounts_equal_theirs_among_all(spark):
+    # Account 1 has no version after the 3rd, so its legs then count only if the other account has one.
+    accounts = spark.createDataFrame([(1, _day(1), _day(3), 7), (2, _day(1), _day(31), 8)],
+                                     "account_rk long, data_actual_date date, data_actual_end_date date, currency_rk long")
+    pairs = [(2, 1, 2), (4, 1, 2), (5, 1, 3), (6, 3, 2), (7, 2, 2)]
+    postings = spark.createDataFrame([(_day(d), c, b, Decimal(d), Decimal(1)) for d, c, b in pairs],
+                                     "oper_date date, credit_account_rk long, debet_account_rk long, credit_amount decimal(23,8), debet_amount decimal(23,8)")
+    every = turnover_sums(postings, accounts, _day(1), _day(31))
+    some = turnover_sums(postings, accounts, _day(1), _day(31), spark.createDataFrame([(1,)], "account_rk long"))
+    assert set(some.collect()) == set(every.where("account_rk = 1").collect())
+    assert sorted(r.on_date.day for r in some.collect()) == [2, 4]
